@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audits, dashboards, marts, reports, staging
-from ..sources.tables import read_folder
+from ..operators import audits, dashboards, marts, normalize, refresh, reports, responses, staging
+from ..sources.tables import LeagueTables, read_folder, read_landing, table_paths
+from ..session import materialize
+from . import ingest
 
 
 def stg_competitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +125,125 @@ def same_team_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.data_audit(read_folder(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------
+# Landing: classification, normalization, refreshes, contract, gating and merges.
+# ---------------------------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landing(spark, table_paths(folder)["landed_responses"])
+
+
+def _counted(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed, de-duplicated landing records, computed once for all derived tables."""
+    landing = _landing(spark, folder)
+    return materialize(responses.counted_responses(responses.parse_responses(landing), landing))
+
+
+def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.classify_responses(_landing(spark, folder))
+
+
+def normalize_competitions(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalize_competitions(_counted(spark, folder))
+
+
+def normalize_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalize_seasons(_counted(spark, folder))
+
+
+def normalize_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalize_teams(_counted(spark, folder))
+
+
+def normalize_season_teams(spark: SparkSession, folder: str) -> DataFrame:
+    counted = _counted(spark, folder)
+    return normalize.normalize_season_teams(
+        normalize.normalize_seasons(counted), normalize.normalize_teams(counted)
+    )
+
+
+def normalize_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalize_matches(_counted(spark, folder))
+
+
+def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.payload_rejects(_counted(spark, folder))
+
+
+def invalid_status_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.invalid_status_matches(_counted(spark, folder))
+
+
+def read_match_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.read_match_refreshes(_counted(spark, folder)).drop("record")
+
+
+def resolve_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    counted = _counted(spark, folder)
+    return refresh.resolve_refreshes(
+        normalize.invalid_status_matches(counted), refresh.read_match_refreshes(counted)
+    )
+
+
+def refresh_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    counted = _counted(spark, folder)
+    return refresh.refresh_worklist(
+        normalize.invalid_status_matches(counted), refresh.read_match_refreshes(counted)
+    )
+
+
+def competitions_without_valid_matches(spark: SparkSession, folder: str) -> DataFrame:
+    counted = _counted(spark, folder)
+    resolved = refresh.resolution(
+        normalize.invalid_status_matches(counted), refresh.read_match_refreshes(counted)
+    )
+    return refresh.competitions_without_valid_matches(counted, resolved)
+
+
+def _runs(spark: SparkSession, folder: str) -> tuple[DataFrame, ingest.RunFrames, LeagueTables]:
+    landing = _landing(spark, folder)
+    stored = read_folder(spark, folder)
+    return landing, ingest.analyse_runs(landing, stored, _counted(spark, folder)), stored
+
+
+def batch_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return _runs(spark, folder)[1].violations
+
+
+def gated_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _runs(spark, folder)[1].gate
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _runs(spark, folder)[1].report
+
+
+def _latest_run_merge(spark: SparkSession, folder: str) -> LeagueTables:
+    landing = _landing(spark, folder)
+    run = ingest.select_run(landing, ingest.latest_batch(landing))
+    counted = materialize(responses.counted_responses(responses.parse_responses(run), run))
+    stored = read_folder(spark, folder)
+    return ingest.merged_tables(stored, ingest.analyse_runs(run, stored, counted))
+
+
+def upsert_competitions(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest_run_merge(spark, folder).competitions
+
+
+def upsert_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest_run_merge(spark, folder).seasons
+
+
+def upsert_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest_run_merge(spark, folder).teams
+
+
+def insert_season_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest_run_merge(spark, folder).season_teams
+
+
+def upsert_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest_run_merge(spark, folder).matches

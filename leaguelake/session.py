@@ -8,7 +8,8 @@ small measured sides into broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,9 +38,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs cut lineage and keep their working tables there, never in a machine-local folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark_conf(spark, "spark.checkpoint.dir")
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, object store)"
         )
     return value.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once for several consumers.
+
+    With a shared checkpoint folder configured, the rows are written there (lineage is cut
+    and a lost executor does not force recomputation from the raw input); otherwise they are
+    persisted in memory and on disk, which Spark recomputes from lineage if a block is lost.
+    """
+    if spark_conf(df.sparkSession, "spark.checkpoint.dir"):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spark_conf(spark: SparkSession, key: str) -> str | None:
+    value = spark.conf.get(key, None)
+    if value:
+        return value
+    return spark.sparkContext.getConf().get(key, None)
