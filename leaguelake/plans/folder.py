@@ -7,12 +7,18 @@ from the operators, so nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audits, dashboards, marts, normalize, refresh, reports, responses, staging
-from ..sources.tables import LeagueTables, read_folder, read_landing, table_paths
-from ..session import materialize
-from . import ingest
+from ..sources.tables import LeagueTables, as_stream_glob, read_folder, read_landing, table_paths
+from ..session import checkpoint_dir, materialize
+from ..sources import store as store_module
+from ..sources.store import TableStore
+from ..streaming import landing as landing_stream
+from ..streaming import standings as standings_stream
+from . import ingest, pipeline
 
 
 def stg_competitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,3 +253,72 @@ def insert_season_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_matches(spark: SparkSession, folder: str) -> DataFrame:
     return _latest_run_merge(spark, folder).matches
+
+
+# ---------------------------------------------------------------------------------------
+# Jobs that write: each call works in a fresh folder under the session's checkpoint folder
+# and starts from the tables stored in `folder`, which it only reads.
+# ---------------------------------------------------------------------------------------
+
+
+def _workspace(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_dir(spark)}/leaguelake/{job}-{uuid.uuid4().hex}"
+
+
+def _store(spark: SparkSession, folder: str, job: str) -> TableStore:
+    return TableStore(spark, _workspace(spark, job), table_paths(folder))
+
+
+def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the latest landed run; failed competitions are reported in the run's load report
+    instead of ending the call with an error."""
+    store = _store(spark, folder, "daily_ingest")
+    return ingest.daily_ingest(spark, _landing(spark, folder), store, raise_on_failure=False)
+
+
+def backfill_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, "backfill")
+    return ingest.backfill_landed_batches(spark, _landing(spark, folder), store)
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.build_marts(spark, read_folder(spark, folder), _workspace(spark, "marts"))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage outcomes of one scheduled refresh (stage, status, detail)."""
+    root = _workspace(spark, "full_refresh")
+    store = TableStore(spark, f"{root}/tables", table_paths(folder))
+    stages = pipeline.full_refresh(
+        spark, _landing(spark, folder), store, f"{root}/marts", raise_on_failure=False
+    )
+    return spark.createDataFrame(
+        [(s.stage, s.status, s.detail) for s in stages], "stage string, status string, detail string"
+    )
+
+
+def initialize_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create any of the five tables missing from `folder`; report each with its row count."""
+    return store_module.initialize_tables(spark, table_paths(folder))
+
+
+def stream_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the matches table as a stream, keep the league table current, return the table
+    emitted after the last micro-batch."""
+    root = _workspace(spark, "stream_standings")
+    static = read_folder(spark, folder)
+    return standings_stream.stream_standings(
+        spark, as_stream_glob(table_paths(folder)["matches"]), static, f"{root}/standings", f"{root}/checkpoint"
+    )
+
+
+def landing_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the landing as a stream and merge each completed run into the stored tables."""
+    root = _workspace(spark, "landing_stream")
+    store = TableStore(spark, f"{root}/tables", table_paths(folder))
+    stream = landing_stream.read_landing_stream(
+        spark, as_stream_glob(table_paths(folder)["landed_responses"])
+    )
+    return landing_stream.landing_stream_ingest(
+        spark, stream, store, f"{root}/buffer", f"{root}/checkpoint"
+    )

@@ -8,6 +8,8 @@ small measured sides into broadcasts.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +36,27 @@ def build_session(app_name: str = "leaguelake", master: str | None = None, **con
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir.
+    """The shared folder the cluster names in spark.checkpoint.dir (or that the application
+    set with SparkContext.setCheckpointDir).
 
     Jobs cut lineage and keep their working tables there, never in a machine-local folder.
+    Only a local-mode session without any setting gets a fresh scratch folder of its own.
     """
-    value = spark_conf(spark, "spark.checkpoint.dir")
-    if not value:
+    value = spark_conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark)
+    if value:
+        return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, object store)"
         )
-    return value.rstrip("/")
+    scratch = tempfile.mkdtemp(prefix="leaguelake-checkpoints-")
+    spark.sparkContext.setCheckpointDir(scratch)
+    return scratch
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    found = spark.sparkContext._jsc.getCheckpointDir()
+    return found.get() if found.isPresent() else None
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -53,7 +66,8 @@ def materialize(df: DataFrame) -> DataFrame:
     and a lost executor does not force recomputation from the raw input); otherwise they are
     persisted in memory and on disk, which Spark recomputes from lineage if a block is lost.
     """
-    if spark_conf(df.sparkSession, "spark.checkpoint.dir"):
+    spark = df.sparkSession
+    if spark_conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
