@@ -70,6 +70,17 @@ def superseded_ids(landing: DataFrame) -> DataFrame:
     return keyed.where(F.col("seq") < F.col("_latest")).select("response_id")
 
 
+def spread_for_parsing(landing: DataFrame) -> DataFrame:
+    """Responses are independent and parsing them is CPU-bound. When the scan yields fewer
+    partitions than the cluster has task slots (a few large landing files), spread the rows
+    round-robin first so that every core parses; a landing of many files is left as it is,
+    so at scale no row moves before parsing."""
+    slots = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() >= slots:
+        return landing
+    return landing.repartition(slots)
+
+
 # Fields read from any JSON node: a competition body, a team element, a match element or a
 # refreshed match body. {column: (json path, kind)}; see functions.json_fields.
 FIELDS = {
@@ -104,6 +115,7 @@ def parse_responses(landing: DataFrame) -> DataFrame:
     0-based `position`). All rows carry the typed fields of their JSON node and the flags:
     has_status, status_valid, competition_ok, season_ok, team_ok, match_complete.
     """
+    landing = spread_for_parsing(landing)
     doc = F.try_parse_json(F.col("body"))
     reason = response_reason(F.col("http_status"), F.col("body"), doc)
     staged = landing.select(
