@@ -20,8 +20,12 @@ def col(c: str | Column) -> Column:
 
 
 def is_finished(status: str | Column = "status") -> Column:
-    """True only for the exact status FINISHED; case and blanks count, null is false."""
-    return F.coalesce(col(status) == F.lit(FINISHED), F.lit(False))
+    """True only for the exact status FINISHED; case and blanks count.
+
+    A null status gives null, which filters and CASE WHEN treat as false; keeping the plain
+    equality lets Parquet scans push the filter down and skip row groups.
+    """
+    return col(status) == F.lit(FINISHED)
 
 
 def season_label(start_date: str | Column, end_date: str | Column) -> Column:
