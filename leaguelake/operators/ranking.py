@@ -4,7 +4,8 @@
 large open league can hold a large share of all rows, so instead the rows are globally sorted
 (range partitioned, which splits a big group over many tasks), each row gets its rank inside
 its sort partition, and a small table of per-(group, partition) counts supplies the offset of
-the rows of the same group that sit in earlier partitions.
+the rows of the same group that sit in earlier partitions. The numbered rows are checkpointed
+once, so the offsets and the output agree and the input is computed a single time.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def position_within(
     df: DataFrame,
@@ -27,10 +30,13 @@ def position_within(
     column get distinct but arbitrary positions among themselves.
     """
     groups = [F.col(c) for c in group_cols]
-    ordered = (
+    # Written once to the checkpoint folder: both the offsets and the final projection read
+    # the same row numbers, and the sorted input is not computed twice.
+    ordered = materialize(
         df.orderBy(*groups, *order_cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        reliable=True,
     )
     bounds = ordered.groupBy(*group_cols, "_part").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")

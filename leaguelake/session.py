@@ -59,14 +59,17 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     return found.get() if found.isPresent() else None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """Compute `df` once for several consumers.
 
-    With a shared checkpoint folder configured, the rows are written there (lineage is cut
-    and a lost executor does not force recomputation from the raw input); otherwise they are
-    persisted in memory and on disk, which Spark recomputes from lineage if a block is lost.
+    With a shared checkpoint folder configured (or `reliable`, which requires one), the rows
+    are written there: lineage is cut and a lost executor does not force recomputation from
+    the raw input. Otherwise they are persisted in memory and on disk, which Spark recomputes
+    from lineage if a block is lost.
     """
     spark = df.sparkSession
+    if reliable:
+        checkpoint_dir(spark)
     if spark_conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

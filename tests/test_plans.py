@@ -45,6 +45,8 @@ def test_reports_read_only_needed_columns_with_pushed_filters(spark, folder):
 
 
 def test_standings_rank_without_a_per_season_window(spark, folder):
-    plan = plan_of(queries.team_standings(spark, folder))
+    df = queries.team_standings(spark, folder)
+    plan = plan_of(df)
     assert "row_number" not in plan
-    assert "rangepartitioning" in plan.lower()
+    # The ranked input is read once from its checkpoint, not recomputed per consumer.
+    assert plan.count("Scan parquet") == 0
