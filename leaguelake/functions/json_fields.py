@@ -108,6 +108,22 @@ def present(name: str) -> Column:
     return F.col(f"{name}__state") != "missing"
 
 
+def complete_text(body: Column) -> Column:
+    """False when text follows the closing bracket of an object or array root.
+
+    The JSON parser stops after the first complete value, so `{"a": 1} x` parses; a document
+    that opens with a bracket must also end with the matching one (blanks aside). Only the
+    first and last kilobyte are inspected.
+    """
+    head = F.substring(body, 1, 1024)
+    tail = F.substring(body, -1024, 1024)
+    return (
+        F.when(F.regexp_like(head, F.lit(r"^[ \t\n\r]*\{")), F.regexp_like(tail, F.lit(r"\}[ \t\n\r]*$")))
+        .when(F.regexp_like(head, F.lit(r"^[ \t\n\r]*\[")), F.regexp_like(tail, F.lit(r"\][ \t\n\r]*$")))
+        .otherwise(F.lit(True))
+    )
+
+
 def object_root(body: Column, doc: Column) -> Column:
     """True when parsed JSON text has an object at its root.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import bad, extract_fields, object_root, ok, present
+from ..functions.json_fields import bad, complete_text, extract_fields, object_root, ok, present
 from ..schemas import MATCH_STATUSES
 
 # A response is refetched when another row has the same values of these columns (nulls
@@ -30,7 +30,7 @@ def response_reason(http_status: Column, body: Column, doc: Column) -> Column:
     return (
         F.when(http_status.isNull(), F.lit("no_response"))
         .when(http_status >= 400, F.lit("http_error"))
-        .when(body.isNull() | doc.isNull(), F.lit("invalid_json"))
+        .when(body.isNull() | doc.isNull() | ~complete_text(body), F.lit("invalid_json"))
         .when(~object_root(body, doc), F.lit("not_object"))
     )
 

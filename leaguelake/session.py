@@ -9,6 +9,7 @@ small measured sides into broadcasts.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,15 +64,17 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """Compute `df` once for several consumers.
 
     With a shared checkpoint folder configured (or `reliable`, which requires one), the rows
-    are written there: lineage is cut and a lost executor does not force recomputation from
-    the raw input. Otherwise they are persisted in memory and on disk, which Spark recomputes
-    from lineage if a block is lost.
+    are written there as a Parquet table and read back: one computation, lineage cut, and
+    later reads get column pruning and filter pushdown. Otherwise they are persisted in memory
+    and on disk, which Spark recomputes from lineage if a block is lost.
     """
     spark = df.sparkSession
     if reliable:
         checkpoint_dir(spark)
     if spark_conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+        path = f"{checkpoint_dir(spark)}/leaguelake-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -37,6 +37,8 @@ def test_classify_reasons_and_supersession(spark):
     landing.add("A", "matches", '{"matches": [', http_status=200)
     landing.add("A", "matches", "[1, 2]", http_status=200)
     landing.add("B", "teams", '  {"teams": []}', http_status=200)
+    landing.add("B", "matches", '{"matches": []} trailing', http_status=200)
+    landing.add("B", "competition", '"just text"', http_status=200)
     got = {r.response_id: (r.reason, r.superseded) for r in responses.classify_responses(landing.frame(spark)).collect()}
     assert got == {
         1001: ("no_response", False),
@@ -44,6 +46,8 @@ def test_classify_reasons_and_supersession(spark):
         1003: ("invalid_json", True),
         1004: ("not_object", False),
         1005: (None, False),
+        1006: ("invalid_json", False),
+        1007: ("not_object", False),
     }
 
 
