@@ -15,8 +15,8 @@ from ..schemas import REQUIRED_ENDPOINTS
 RUN = ["batch_id", "competition_code"]
 
 
-def _flag(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*RUN).distinct().withColumn(name, F.lit(True))
+# Reasons that stop a competition, in the order they are reported (the first one wins).
+STOP_REASONS = ("missing_response", "payload", "refresh_failed", "no_valid_matches", "contract")
 
 
 def gated_load(
@@ -27,28 +27,35 @@ def gated_load(
     without_valid: DataFrame,
     violations: DataFrame,
 ) -> DataFrame:
-    """Whether each (run, competition) loads, with the first reason that stops it."""
+    """Whether each (run, competition) loads, with the first reason that stops it.
+
+    Every source of a stop contributes (run, competition, rank) rows to one union; a single
+    aggregate keeps the lowest rank per competition and one join attaches it to the runs.
+    """
     runs = landing.select(*RUN).distinct()
-    present = (
+    complete = (
         counted.where(F.col("endpoint").isin(list(REQUIRED_ENDPOINTS)))
         .groupBy(*RUN)
         .agg(F.count_distinct("endpoint").alias("endpoints"))
+        .where(F.col("endpoints") == len(REQUIRED_ENDPOINTS))
+        .select(*RUN)
     )
-    joined = (
-        runs.join(present, RUN, "left")
-        .join(_flag(rejects, "payload"), RUN, "left")
-        .join(_flag(resolved.where(F.col("outcome") == "failed"), "refresh_failed"), RUN, "left")
-        .join(_flag(without_valid, "no_valid_matches"), RUN, "left")
-        .join(_flag(violations, "contract"), RUN, "left")
-    )
-    reason = (
-        F.when(F.coalesce(F.col("endpoints"), F.lit(0)) < len(REQUIRED_ENDPOINTS), F.lit("missing_response"))
-        .when(F.col("payload"), F.lit("payload"))
-        .when(F.col("refresh_failed"), F.lit("refresh_failed"))
-        .when(F.col("no_valid_matches"), F.lit("no_valid_matches"))
-        .when(F.col("contract"), F.lit("contract"))
+    missing = runs.join(complete, RUN, "left_anti")
+
+    def ranked(df: DataFrame, reason: str) -> DataFrame:
+        return df.select(*RUN, F.lit(STOP_REASONS.index(reason) + 1).alias("rank"))
+
+    stops = (
+        ranked(missing, "missing_response")
+        .unionByName(ranked(rejects, "payload"))
+        .unionByName(ranked(resolved.where(F.col("outcome") == "failed"), "refresh_failed"))
+        .unionByName(ranked(without_valid, "no_valid_matches"))
+        .unionByName(ranked(violations, "contract"))
     )
-    return joined.select(*RUN, reason.isNull().alias("loaded"), reason.alias("reason"))
+    first = stops.groupBy(*RUN).agg(F.min("rank").alias("rank"))
+    names = F.array(*[F.lit(r) for r in STOP_REASONS])
+    reason = F.when(F.col("rank").isNotNull(), F.element_at(names, F.col("rank")))
+    return runs.join(first, RUN, "left").select(*RUN, reason.isNull().alias("loaded"), reason.alias("reason"))
 
 
 def load_report(
