@@ -1,5 +1,6 @@
-"""Reference SQL for queries over the stored tables, written independently of the DataFrame
-code (join first, aggregate after) so that tests can compare the two over the same tables."""
+"""Reference SQL for queries over the stored and landed tables, written independently of the
+DataFrame code (join first, aggregate after; JSON through DuckDB's own functions) so that
+tests can compare the two over the same tables."""
 
 from __future__ import annotations
 

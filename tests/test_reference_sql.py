@@ -2,6 +2,7 @@
 
 The SQL joins first and aggregates after; the DataFrame code aggregates before joining, ranks
 without a per-season window and uses exact integer rounding, so agreement checks the rewrite.
+For the landing, DuckDB's own JSON functions parse the same bodies the Spark VARIANT code does.
 The session runs in a non-UTC time zone to show that dates do not depend on it.
 """
 
@@ -14,7 +15,7 @@ from helpers import as_bag, norm, rows_of
 from leaguelake.operators import sql as reference_sql
 from leaguelake.plans import folder as queries
 
-TABLES = ("competitions", "seasons", "teams", "season_teams", "matches")
+TABLES = ("competitions", "seasons", "teams", "season_teams", "matches", "landed_responses")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
