@@ -48,5 +48,6 @@ def test_standings_rank_without_a_per_season_window(spark, folder):
     df = queries.team_standings(spark, folder)
     plan = plan_of(df)
     assert "row_number" not in plan
-    # The ranked input is read once from its checkpoint, not recomputed per consumer.
-    assert plan.count("Scan parquet") == 0
+    # The ranked input is read back from its materialized copy; the source tables are not
+    # scanned again for the offsets or the output.
+    assert "matches.parquet" not in plan and "season_teams.parquet" not in plan

@@ -59,11 +59,13 @@ def test_roster_insert_keeps_stored_repeats_and_adds_new_pairs_once(spark, store
 @given(pairs=st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(-10**6, 10**6)), min_size=1, max_size=30))
 def test_rounded_ratio_matches_decimal_half_up(spark, pairs):
     df = spark.createDataFrame(pairs, "n long, d long")
-    got = [None if r.r is None else str(r.r) for r in df.select(rounded_ratio("n", "d", 100).alias("r")).collect()]
+    got = [r.r for r in df.select(rounded_ratio("n", "d", 100).alias("r")).collect()]
     want = []
     for n, d in pairs:
         if d == 0:
             want.append(None)
         else:
-            want.append(str((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)))
+            want.append((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    # Decimal keeps a signed zero (-0.00 for 0 / -1); compare values, not their text.
     assert got == want
+    assert all(g is None or g.as_tuple().exponent == -2 for g in got)
