@@ -75,8 +75,12 @@ def spread_for_parsing(landing: DataFrame) -> DataFrame:
     partitions than the cluster has task slots (a few large landing files), spread the rows
     round-robin first so that every core parses; a landing of many files is left as it is,
     so at scale no row moves before parsing."""
-    slots = landing.sparkSession.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() >= slots:
+    try:
+        slots = landing.sparkSession.sparkContext.defaultParallelism
+        partitions = landing.rdd.getNumPartitions()
+    except Exception:
+        return landing  # no local context (remote session): keep the scan's partitioning
+    if partitions >= slots:
         return landing
     return landing.repartition(slots)
 

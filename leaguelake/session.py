@@ -46,17 +46,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     value = spark_conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark)
     if value:
         return value.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not (spark_conf(spark, "spark.master") or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, object store)"
         )
     scratch = tempfile.mkdtemp(prefix="leaguelake-checkpoints-")
-    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        spark.sparkContext.setCheckpointDir(scratch)
+    except Exception:
+        pass  # a remote (Connect) session has no local context; the folder is used by path
+    _LOCAL_SCRATCH[id(spark)] = scratch
     return scratch
 
 
+_LOCAL_SCRATCH: dict[int, str] = {}
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
-    found = spark.sparkContext._jsc.getCheckpointDir()
+    if id(spark) in _LOCAL_SCRATCH:
+        return _LOCAL_SCRATCH[id(spark)]
+    try:
+        found = spark.sparkContext._jsc.getCheckpointDir()
+    except Exception:
+        return None
     return found.get() if found.isPresent() else None
 
 
@@ -82,4 +94,7 @@ def spark_conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    return spark.sparkContext.getConf().get(key, None)
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
