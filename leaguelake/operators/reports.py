@@ -9,7 +9,7 @@ every match. Groups are per id and name; the output shows the name only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import both_present, is_finished, rounded_ratio
@@ -204,3 +204,36 @@ def home_away_goals_by_competition(tables: LeagueTables) -> DataFrame:
         .orderBy(F.col("difference").desc_nulls_first(), F.col("competition_id"))
         .select("competition", "home_goals", "away_goals", "difference")
     )
+
+
+def team_form(results: DataFrame, last: int = 5) -> DataFrame:
+    """Each team's last `last` finished results per season as a string of W/D/L, oldest first,
+    with the points they earned.
+
+    `row_number() <= last` is planned as a partial top-k before the shuffle (a group limit
+    in each map task), so a team with very many matches still sends only `last` rows.
+    """
+    team = ["competition_id", "competition_code", "season_id", "season", "team_id", "team_name"]
+    # Newest first; a match in which a team plays itself gives it a HOME and an AWAY row, so
+    # the venue breaks that tie.
+    newest_first = Window.partitionBy("season_id", "team_id", "team_name").orderBy(
+        F.col("match_date").desc(), F.col("match_id").desc(), F.col("venue").asc()
+    )
+    recent = results.select(
+        *team,
+        "match_date",
+        "match_id",
+        "venue",
+        "points",
+        F.substring("result", 1, 1).alias("letter"),
+        F.row_number().over(newest_first).alias("recency"),
+    ).where(F.col("recency") <= last)
+    grouped = recent.groupBy(*team).agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("recency")).alias("order"), "letter"))).alias("games"),
+        F.sum("points").cast("long").alias("form_points"),
+    )
+    return grouped.select(
+        *team,
+        F.array_join(F.transform("games", lambda g: g["letter"]), "").alias("form"),
+        "form_points",
+    )

@@ -85,6 +85,10 @@ def home_away_goals_by_competition(spark: SparkSession, folder: str) -> DataFram
     return reports.home_away_goals_by_competition(read_folder(spark, folder))
 
 
+def team_form(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.team_form(marts.team_match_results(marts.fct_matches(read_folder(spark, folder))))
+
+
 def season_overview(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.season_overview(marts.fct_matches(read_folder(spark, folder)))
 

@@ -124,3 +124,18 @@ def test_each_audit_rule_can_fail(spark):
     assert lengths[("teams", "tla")] == 1
     same = audits.same_team_audit(t).collect()
     assert [(r.match_id, r.team_id) for r in same] == [(101, 1)]
+
+
+def test_team_form_on_hand_worked_league(spark):
+    results = marts.team_match_results(marts.fct_matches(league(spark)))
+    form = {(r.season_id, r.team_name): (r.form, r.form_points) for r in reports.team_form(results).collect()}
+    assert form == {
+        (10, "Ash"): ("WWL", 6),
+        (10, "Birch"): ("LD", 1),
+        (10, "Cedar"): ("DLW", 4),
+        (20, "Elm"): ("LDL", 1),
+        (20, "Fir"): ("LDL", 1),
+        (20, "Gum"): ("WW", 6),
+    }
+    last_two = {(r.season_id, r.team_name): r.form for r in reports.team_form(results, last=2).collect()}
+    assert last_two[(10, "Ash")] == "WL"
