@@ -61,8 +61,17 @@ class RunFrames:
         return listed.unionByName(self.loaded_refreshes)
 
 
-def analyse_runs(landing: DataFrame, stored: LeagueTables, counted: DataFrame | None = None) -> RunFrames:
-    """Every derived table of the landed runs in `landing`, checked against `stored`."""
+def analyse_runs(
+    landing: DataFrame,
+    stored: LeagueTables,
+    counted: DataFrame | None = None,
+    keep: bool = False,
+) -> RunFrames:
+    """Every derived table of the landed runs in `landing`, checked against `stored`.
+
+    With `keep`, the small tables that many outputs read (refresh outcomes with their records,
+    contract violations) are computed once and kept, instead of once per output.
+    """
     if counted is None:
         counted = responses.counted_responses(responses.parse_responses(landing), landing)
     competitions = normalize.normalize_competitions(counted)
@@ -73,6 +82,8 @@ def analyse_runs(landing: DataFrame, stored: LeagueTables, counted: DataFrame |
     invalid = normalize.invalid_status_matches(counted, keep_order=True)
     refreshes = refresh.read_match_refreshes(counted)
     resolved = refresh.resolution(invalid, refreshes)
+    if keep:
+        resolved = materialize(resolved)
     loaded = refresh.loaded_refresh_records(invalid, resolved)
     rejects = normalize.payload_rejects(counted)
     without_valid = refresh.competitions_without_valid_matches(counted, resolved)
@@ -84,6 +95,8 @@ def analyse_runs(landing: DataFrame, stored: LeagueTables, counted: DataFrame |
         matches=listed.unionByName(loaded),
     )
     violations = contract.batch_contract_violations(incoming, stored)
+    if keep:
+        violations = materialize(violations)
     decision = gate.gated_load(landing, counted, rejects, resolved, without_valid, violations)
     report = gate.load_report(landing, teams, listed, resolved, decision)
     return RunFrames(
@@ -164,7 +177,7 @@ def apply_run(
     stored = store.read(base_version)
     parsed = responses.parse_responses(landing_run)
     counted = materialize(responses.counted_responses(parsed, landing_run))
-    frames = analyse_runs(landing_run, stored, counted)
+    frames = analyse_runs(landing_run, stored, counted, keep=True)
     decision = materialize(frames.gate)
     frames = RunFrames(**{**frames.__dict__, "gate": decision})
     report = gate.load_report(landing_run, frames.teams, frames.listed_matches, frames.resolved, decision)
