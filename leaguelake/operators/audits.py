@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import AUDIT_STATUSES, LENGTH_LIMITS, WINNERS
@@ -67,7 +67,8 @@ RANGE_CHECKS = (
 )
 
 
-def _rows(spark: SparkSession, frames: Sequence[DataFrame]) -> DataFrame:
+def _rows(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of same-shaped audit parts."""
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -94,8 +95,7 @@ def not_null_audit(tables: LeagueTables) -> DataFrame:
             *[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)]
         )
         out.append(_counts_to_rows(agg, [(table, c) for c in columns], ["table_name", "column_name"]))
-    spark = tables.matches.sparkSession
-    return _rows(spark, out).select(
+    return _rows(out).select(
         "table_name", "column_name", F.col("failures").cast("long").alias("failures")
     )
 
@@ -126,7 +126,7 @@ def unique_audit(tables: LeagueTables) -> DataFrame:
                 "duplicate_rows",
             )
         )
-    return _rows(tables.matches.sparkSession, out)
+    return _rows(out)
 
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -153,7 +153,7 @@ def relationship_audit(tables: LeagueTables) -> DataFrame:
                 "failures",
             )
         )
-    return _rows(tables.matches.sparkSession, out)
+    return _rows(out)
 
 
 def accepted_values_audit(
@@ -196,7 +196,7 @@ def range_check_audit(tables: LeagueTables) -> DataFrame:
             *[F.count_if(~F.expr(expr)).alias(f"c{i}") for i, (_, expr) in enumerate(checks)]
         )
         out.append(_counts_to_rows(agg, [(n, table) for n, _ in checks], ["check_name", "table_name"]))
-    return _rows(tables.matches.sparkSession, out).select(
+    return _rows(out).select(
         "check_name", "table_name", F.col("failures").cast("long").alias("failures")
     )
 
@@ -220,7 +220,7 @@ def length_limit_audit(tables: LeagueTables) -> DataFrame:
                 )
             )
         )
-    return _rows(tables.matches.sparkSession, out).select(
+    return _rows(out).select(
         "table_name",
         "column_name",
         F.col("max_length").cast("int").alias("max_length"),
@@ -289,7 +289,7 @@ def data_audit(tables: LeagueTables, statuses: Sequence[str] = AUDIT_STATUSES) -
         "failures",
     )
     parts = [not_null, *unique_parts, relationships, accepted_rows, same_team]
-    out = _rows(tables.matches.sparkSession, parts)
+    out = _rows(parts)
     return out.select(
         "test_name",
         "table_name",

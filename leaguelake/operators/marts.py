@@ -23,21 +23,6 @@ from ..sources.tables import LeagueTables
 from .ranking import position_within
 from .staging import stg_competitions, stg_matches, stg_season_teams, stg_seasons, stg_teams
 
-FCT_MATCHES_COLUMNS = (
-    "match_id", "competition_id", "competition_code", "competition_name", "season_id",
-    "season", "matchday", "match_datetime_utc", "match_date", "home_team_id", "home_team",
-    "away_team_id", "away_team", "status", "home_goals", "away_goals", "winner_code",
-    "winner_team", "result", "total_goals", "goal_difference", "is_draw", "home_points",
-    "away_points",
-)
-
-TEAM_MATCH_RESULTS_COLUMNS = (
-    "match_id", "competition_id", "competition_code", "competition_name", "season_id",
-    "season", "matchday", "match_date", "team_id", "team_name", "opponent_id", "opponent_name",
-    "venue", "goals_for", "goals_against", "goal_difference", "result", "points", "win",
-    "draw", "loss",
-)
-
 STANDINGS_COLUMNS = (
     "position", "competition_id", "competition_code", "competition_name", "season_id",
     "season", "team_id", "team_name", "played", "wins", "draws", "losses", "goals_for",

@@ -20,7 +20,7 @@ def _finished(matches: DataFrame) -> DataFrame:
     return matches.where(is_finished("status"))
 
 
-def _per_competition(tables: LeagueTables, per_season: DataFrame, extra_keys=()) -> DataFrame:
+def _per_competition(tables: LeagueTables, per_season: DataFrame) -> DataFrame:
     """Attach competition id and name to per-season partial aggregates (inner joins)."""
     seasons = tables.seasons.select(F.col("id").alias("season_id"), "competition_id")
     competitions = tables.competitions.select(

@@ -54,10 +54,6 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_RESPONSES).parquet(path)
 
 
-def tables_from(frames: Mapping[str, DataFrame]) -> LeagueTables:
-    return LeagueTables(**{name: frames[name] for name in TABLE_ORDER})
-
-
 def as_stream_glob(path: str) -> str:
     """A glob naming exactly `path`, so a file stream source can watch a single file as well
     as a folder (the source needs a folder or a glob, not a plain file path)."""
