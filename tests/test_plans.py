@@ -51,3 +51,10 @@ def test_standings_rank_without_a_per_season_window(spark, folder):
     # The ranked input is read back from its materialized copy; the source tables are not
     # scanned again for the offsets or the output.
     assert "matches.parquet" not in plan and "season_teams.parquet" not in plan
+
+
+def test_team_form_limits_each_group_before_the_shuffle(spark, folder):
+    plan = plan_of(queries.team_form(spark, folder))
+    # One group limit in the map stage and one after the exchange: a team with very many
+    # matches still sends only its last few rows through the shuffle.
+    assert plan.count("WindowGroupLimit") == 2
