@@ -217,19 +217,25 @@ def team_season_totals(results: DataFrame) -> DataFrame:
     )
 
 
-def standings_order() -> list:
-    """Points, goal difference, goals for (all descending), team name by code point with
-    nulls last, then team id: a total order, so positions are reproducible."""
+def standings_order(name_collation: str | None = None) -> list:
+    """Points, goal difference, goals for (all descending), team name with nulls last, then
+    team id: a total order, so positions are reproducible. Names compare by code point unless
+    a collation is given (for example 'UNICODE', which sorts accented letters by language)."""
+    name = F.col("team_name")
+    if name_collation:
+        name = F.collate(name, name_collation)
     return [
         F.col("points").desc(),
         F.col("goal_difference").desc(),
         F.col("goals_for").desc(),
-        F.col("team_name").asc_nulls_last(),
+        name.asc_nulls_last(),
         F.col("team_id").asc(),
     ]
 
 
-def rank_standings(participants: DataFrame, totals: DataFrame) -> DataFrame:
+def rank_standings(
+    participants: DataFrame, totals: DataFrame, name_collation: str | None = None
+) -> DataFrame:
     """League table from roster rows and per-(season, team) counters.
 
     Rostered teams without results get zeros and null ratios; teams that played but are not
@@ -250,13 +256,15 @@ def rank_standings(participants: DataFrame, totals: DataFrame) -> DataFrame:
         "home_points_per_match", rounded_ratio("home_points", "home_played")
     ).withColumn("away_points_per_match", rounded_ratio("away_points", "away_played"))
     ranked = position_within(
-        with_ratios, ["competition_id", "season_id"], standings_order(), "position"
+        with_ratios, ["competition_id", "season_id"], standings_order(name_collation), "position"
     )
     return ranked.select(*STANDINGS_COLUMNS)
 
 
-def team_standings(tables: LeagueTables, results: DataFrame | None = None) -> DataFrame:
+def team_standings(
+    tables: LeagueTables, results: DataFrame | None = None, name_collation: str | None = None
+) -> DataFrame:
     """Ranked league table per competition and season with home and away splits."""
     if results is None:
         results = team_match_results(fct_matches(tables))
-    return rank_standings(season_participants(tables), team_season_totals(results))
+    return rank_standings(season_participants(tables), team_season_totals(results), name_collation)

@@ -139,3 +139,20 @@ def test_team_form_on_hand_worked_league(spark):
     }
     last_two = {(r.season_id, r.team_name): r.form for r in reports.team_form(results, last=2).collect()}
     assert last_two[(10, "Ash")] == "WL"
+
+
+def test_name_tie_break_by_code_point_or_collation(spark):
+    """Two rostered teams without games tie on every counter; only the name decides."""
+    from league_fixture import TEAMS_ROWS
+
+    teams = [row for row in TEAMS_ROWS if row[0] not in (3, 4)] + [
+        (3, "Zeta", None, None, None),
+        (4, "Élan", None, None, None),
+    ]
+    from leaguelake.schemas import MATCHES
+
+    t = league(spark, teams_rows=teams).replace(matches=spark.createDataFrame([], MATCHES))
+    by_code_point = [r.team_name for r in marts.team_standings(t).where("season_id = 10").orderBy("position").collect()]
+    assert by_code_point.index("Zeta") < by_code_point.index("Élan")
+    collated = [r.team_name for r in marts.team_standings(t, name_collation="UNICODE").where("season_id = 10").orderBy("position").collect()]
+    assert collated.index("Élan") < collated.index("Zeta")
