@@ -15,25 +15,28 @@ import heapq
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from .chunks import REMEMBERED, Remembered, distinct, spell_out, text_slices
+
 #: Symbols from which a heap replaces the linear scan for the smallest rank.
 LONG_WORD = 128
-#: Encoded words, and pieces between blanks, that one Python worker keeps of each; later ones are
-#: encoded again each time.
-CACHED_WORDS = 500_000
 #: How byte-level tokenizers split a text before merging.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
 NO_MERGE = 1 << 60
+#: A mark that is put where texts are cut; texts that hold it already are not cut.
+CUT = "\x00"
+BLANK_BEFORE_WORD = r" ([^\s\x0b\x1c-\x1f\x{85}\p{Z}])"
 
 
 def byte_symbols() -> list[str]:
@@ -107,34 +110,17 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-class _Remembered(dict):
-    """Results of a function by its argument, kept up to `CACHED_WORDS`."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self.function = function
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.function(key)
-        if len(self) < CACHED_WORDS:
-            self[key] = value
-        return value
-
-
 class ByteLevelCodec:
-    """Encodes and decodes texts as a byte-level tokenizer file says.
-
-    A text is cut before every single blank that a word follows, where no merge can reach
-    across, and each distinct piece is encoded once while the caches have room."""
+    """Encodes and decodes texts as a byte-level tokenizer file says."""
 
     def __init__(self, tokenizer_json: str):
         self.merges = merges = Merges(tokenizer_json)
-        self.split_pieces = re.compile(r" (?=\S)").split
         self.split_words = regex.compile(BYTE_LEVEL_WORDS).findall
         self.special = {s: _packed([i]) for s, i in merges.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split_special = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if self.special else lambda text: [text]
-        self.words = _Remembered(lambda word: _packed(merges.merge(merges.symbols(word.encode()))))
-        self.after_blank = _Remembered(lambda piece: b"".join(map(self.words.__getitem__, self.split_words(" " + piece))))
+        self.pieces = Remembered(lambda pieces: list(map(self.encode, pieces)))
+        self.words: dict[str, bytes] = {}
         as_byte = {s: b for b, s in enumerate(byte_symbols())}
         known = {**merges.vocabulary, **merges.special}
         self.token_bytes = [b""] * (max(known.values()) + 1)
@@ -146,14 +132,25 @@ class ByteLevelCodec:
         """The ids of a text as packed 32-bit little-endian integers."""
         packed = []
         for part in self.split_special(text):
-            if part in self.special:
-                packed.append(self.special[part])
-            else:
-                first, *pieces = self.split_pieces(part)
-                packed.extend(map(self.words.__getitem__, self.split_words(first)))
-                packed.extend(map(self.after_blank.__getitem__, pieces))
+            packed += [self.special[part]] if part in self.special else map(self.encode_word, self.split_words(part))
         return b"".join(packed)
 
+    def encode_word(self, word: str) -> bytes:
+        if (ids := self.words.get(word)) is None:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            ids = self.words[word] = _packed(self.merges.merge(self.merges.symbols(word.encode())))
+        return ids
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text ends. The texts are cut before every
+        blank that a word follows, where no merge can reach across."""
+        if pc.any(pc.match_substring(texts, CUT)).as_py():
+            packed = [self.encode(text) for text in texts.to_pylist()]
+            return np.frombuffer(b"".join(packed), "<i4"), np.cumsum([0, *(len(p) // 4 for p in packed)])
+        pieces, codes, ends = distinct(pc.split_pattern(pc.replace_substring_regex(texts, BLANK_BEFORE_WORD, CUT + r" \1"), CUT))
+        return spell_out(self.pieces.values(pieces), codes, ends, "<i4")
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that form no character become U+FFFD."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -167,16 +164,15 @@ def codec(tokenizer_json: str) -> ByteLevelCodec:
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Adds `ids` (array of int): the token ids of the whole text; a column of that name is
-    replaced. A null text counts as empty and gives an empty array. Rows keep their order and
+    replaced. A null text counts as empty, gives an empty array and comes back as an empty text. Rows keep their order and
     number, so repeated rows stay repeated."""
     docs = docs.select([c for c in docs.columns if c != ids])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = codec(tokenizer_json).encode
-        for batch in batches:
-            packed = [encode_text(t.as_py() or "") for t in batch.column(text)]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="int32")
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))]))
+        encode_all = codec(tokenizer_json).encode_all
+        for batch in text_slices(batches, text):
+            found, ends = encode_all(batch.column(text))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, ids])
 
     return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))

@@ -26,13 +26,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from .byte_pairs import Merges, byte_symbols
+from .chunks import Remembered, distinct, split_at_blanks, text_slices
 
 #: What the split step of word-level tokenizers keeps as words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-#: White space by Unicode; four separator control characters are not part of it.
-split_at_blanks = re.compile(r"[^\S\x1c-\x1f]+").split
-#: Entries that a worker keeps of each table; a full table starts afresh.
-TABLE_ENTRIES = 1_000_000
+#: Transitions that a worker keeps; a full table is compiled afresh.
+TRANSITIONS = 1_000_000
 
 
 class CountingTransducer(dict):
@@ -89,7 +88,7 @@ class CountingTransducer(dict):
         """Tokens of one word, 0 for an empty one."""
         if not word:
             return 0
-        if len(self) > TABLE_ENTRIES:
+        if len(self) > TRANSITIONS:
             self.reset()
         state = emitted = 0
         for byte in word[:-1]:
@@ -99,8 +98,8 @@ class CountingTransducer(dict):
         return emitted + (self[state << 9 | 256 | word[-1]] & 255) - 128
 
 
-class ChunkCounts(dict):
-    """Chunk between blanks -> its number of tokens."""
+class ChunkCounter:
+    """Counts the tokens of chunks between blanks."""
 
     def __init__(self, tokenizer_json: str):
         merges = Merges(tokenizer_json)
@@ -108,39 +107,32 @@ class ChunkCounts(dict):
         self.normalize = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
         self.words = regex.compile(WORDS).findall
         self.special = re.compile("|".join(sorted(map(re.escape, merges.special), key=len, reverse=True)) or r"(?!)")
+        self.chunks = Remembered(lambda chunks: list(map(self.count, chunks)))
 
-    def __missing__(self, chunk: str) -> int:
+    def count(self, chunk: str) -> int:
         parts = self.special.split(chunk)
-        count = len(parts) - 1
-        for part in parts:
-            count += sum(self.transducer.count(word.encode()) for word in self.words(self.normalize(part)))
-        if len(self) >= TABLE_ENTRIES:
-            self.clear()
-        self[chunk] = count
-        return count
+        words = (word for part in parts for word in self.words(self.normalize(part)))
+        return len(parts) - 1 + sum(self.transducer.count(word.encode()) for word in words)
 
 
 @lru_cache(maxsize=2)
-def chunk_counts(tokenizer_json: str) -> ChunkCounts:
+def chunk_counter(tokenizer_json: str) -> ChunkCounter:
     """One compiled tokenizer in each Python worker."""
-    return ChunkCounts(tokenizer_json)
+    return ChunkCounter(tokenizer_json)
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
     """Adds `count` (long): tokens of the whole text, special strings inside it counted as one
-    each; a column of that name is replaced. A null or blank text has none. Rows keep their order
+    each; a column of that name is replaced. A null text becomes an empty one; it and a blank one have none. Rows keep their order
     and number."""
     docs = docs.select([c for c in docs.columns if c != count])
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = chunk_counts(tokenizer_json)
-        for batch in batches:
-            scan, ends = [np.zeros(1, "int64")], [0]
-            for value in batch.column(text):
-                chunks = split_at_blanks(value.as_py() or "")
-                scan.append(np.fromiter(map(counts.__getitem__, chunks), "int64", len(chunks)))
-                ends.append(ends[-1] + len(chunks))
-            totals = np.diff(np.cumsum(np.concatenate(scan))[ends])
+        chunks = chunk_counter(tokenizer_json).chunks
+        for batch in text_slices(batches, text):
+            found, codes, ends = distinct(split_at_blanks(batch.column(text)))
+            emitted = np.array(chunks.values(found), "int64")[codes]
+            totals = np.diff(np.concatenate([[0], np.cumsum(emitted)])[ends])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(totals)], [*batch.schema.names, count])
 
     return docs.mapInArrow(count_batches, T.StructType([*docs.schema, T.StructField(count, T.LongType())]))

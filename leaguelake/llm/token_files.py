@@ -23,43 +23,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from .chunks import Remembered, distinct, spell_out, split_at_blanks, text_slices
 from .elias_fano import EliasFano, encode
-from .token_counts import split_at_blanks
 
 #: Ids after which a block ends; only a single longer document makes a larger one.
 BLOCK_IDS = 2_000_000
-#: Characters of text that are tokenized together.
-SLICE_CHARS = 4_000_000
-#: Encoded chunks between blanks that one Python worker keeps.
-CACHED_CHUNKS = 800_000
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids bigint, id_bytes int, ids binary, ends binary"
 
 
-class ChunkIds(dict):
-    """Chunk between blanks -> its packed ids, for tokenizers that drop white space."""
+class ChunkEncoder:
+    """Packed ids of chunks between blanks, for tokenizers that drop white space."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.code = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
+        self.chunks = Remembered(self.encode)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [split_at_blanks(text) for text in texts]
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
-        new = list(set().union(*split).difference(self))
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.update((chunk, array(self.code, e.ids).tobytes()) for chunk, e in zip(some, found))
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+    def encode(self, chunks: list[str]) -> list[bytes]:
+        packed = []
+        for at in range(0, len(chunks), 10_000):
+            found = self.tokenizer.encode_batch_fast(chunks[at : at + 10_000], add_special_tokens=False)
+            packed += [array(self.code, e.ids).tobytes() for e in found]
+        return packed
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(tokenizer_json: str) -> ChunkIds:
-    return ChunkIds(tokenizer_json)
+def chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
+    return ChunkEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -71,9 +64,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, part, numbers = chunk_ids(tokenizer_json), TaskContext.get().partitionId(), count()
-        width = array(chunks.code).itemsize
-        end = array(chunks.code, [end_id]).tobytes()
+        encoder, part, numbers = chunk_encoder(tokenizer_json), TaskContext.get().partitionId(), count()
+        width = array(encoder.code).itemsize
+        end = array(encoder.code, [end_id]).tobytes()
         doc_ids: list[int | None] = []
         packed: list[bytes] = []
         size = 0
@@ -83,10 +76,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             row = {"part": part, "block": next(numbers), "doc_ids": doc_ids, "n_ids": int(ends[-1]), "id_bytes": width, "ids": b"".join(packed), "ends": encode(ends)}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("id_bytes", pa.int32()), ("ids", pa.binary()), ("ends", pa.binary())]))
 
-        for ids, texts in _slices(batches):
-            for doc_id, encoded in zip(ids, chunks.encode(texts)):
+        for batch in text_slices(batches, "text"):
+            found, codes, ends = distinct(split_at_blanks(batch.column("text")))
+            ids, ends = spell_out(encoder.chunks.values(found), codes, ends, f"<u{width}")
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
                 doc_ids.append(doc_id)
-                packed.append(encoded + end)
+                packed.append(ids[a:b].tobytes() + end)
                 size += len(packed[-1]) // width
                 if size >= BLOCK_IDS:
                     yield block()
@@ -97,20 +92,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     ordered.mapInArrow(pack, BLOCKS).write.parquet(path)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """(doc_ids, texts) of consecutive rows, up to `SLICE_CHARS` or one row."""
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size >= SLICE_CHARS:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-        yield ids, texts
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a file set: doc_id, start (ids before it in the whole set),
     n_tokens, ids_crc32 (of its ids as unsigned 32-bit integers)."""
