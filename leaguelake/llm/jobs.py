@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import byte_pairs, token_counts, token_files
+from . import byte_pairs, decontamination, line_dedup, token_counts, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,3 +63,26 @@ def token_file_index(spark: SparkSession, folder: str, end_id: int = 2) -> DataF
     path = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id)
     return token_files.read_documents(spark, path)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten or more consecutive words of a benchmark item."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, table(spark, folder, "benchmark")).drop("text")
+    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"])))
+    hit = decontamination.words_hit()
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def shared_line_removal(spark: SparkSession, folder: str, min_docs: int = 10) -> DataFrame:
+    """Every document without the lines that `min_docs` or more documents share."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    kept = line_dedup.drop_shared_lines(docs, min_docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
