@@ -14,8 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
-from . import byte_pairs, decontamination, line_dedup, token_counts, token_files
+from ..session import checkpoint_dir, materialize
+from . import byte_pairs, chat_perspectives, decontamination, line_dedup, lm_scoring, quality, token_counts, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -86,3 +86,23 @@ def shared_line_removal(spark: SparkSession, folder: str, min_docs: int = 10) ->
     docs = table(spark, folder, "documents").select("doc_id", "text")
     kept = line_dedup.drop_shared_lines(docs, min_docs)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is usual for its language and source."""
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    stats = materialize(quality.text_statistics(docs).drop("text"), reliable=True)
+    return quality.judge(stats).drop("lang", "source")
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from each participant's point of view, one row per turn."""
+    return chat_perspectives.rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from about six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out)
+    model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    return lm_scoring.score_documents(docs, lm_scoring.read_pieces(model))
