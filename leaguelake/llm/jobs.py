@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, materialize
-from . import byte_pairs, chat_perspectives, decontamination, line_dedup, lm_scoring, quality, token_counts, token_files
+from . import byte_pairs, chat_perspectives, decontamination, html_extraction, line_dedup, lm_scoring, near_dedup, quality, token_counts, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -106,3 +106,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("held_out", held_out)
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
     return lm_scoring.score_documents(docs, lm_scoring.read_pieces(model))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, at a similarity of 0.85."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_extraction.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
