@@ -2,11 +2,14 @@
 
 1. Documents with the same shingle set form a class, which one of them represents from then on.
 2. Bands of register values put similar classes into common buckets.
-3. In every bucket, each class is compared with one pivot. Likely pairs, by the joint likelihood of
+3. Shingles that no other class has bound a class's similarity to all others. A pair is looked at
+   only if that bound allows a link, which leaves heavily edited copies out.
+4. In every bucket, each class is compared with one pivot, first the one with the fewest shingles of
+   its own: the text that the others were copied from. Likely pairs, by the joint likelihood of
    their registers, are verified on their full sets, and verified links are joined to components.
    Classes that a bucket holds in one component need no further comparison, so a large group of
    copies costs one comparison each, not one for every pair. Further rounds take other pivots.
-4. Pairs of classes that still share a bucket but no component are then all compared, so no pivot's
+5. Pairs of classes that still share a bucket but no component are then all compared, so no pivot's
    choice can lose a link.
 """
 
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -59,6 +62,19 @@ def band_buckets(classes: DataFrame) -> DataFrame:
     return classes.select("id", "sketch").mapInArrow(rows, "bucket bigint, id bigint")
 
 
+def unshared_shingles(sets: DataFrame) -> DataFrame:
+    """id, alone: how many shingles of each set no other set has."""
+    holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    return holders.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+
+
+def possible(n: str, common: str, percent: int) -> Column:
+    """Whether a set (columns n and common) and the one described by the given columns can reach
+    the similarity, when all shingles that each shares with any other set were in both."""
+    most = F.least("common", common)
+    return 100 * most >= percent * (F.col("n") + F.col(n) - most)
+
+
 def likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose registers do not rule the similarity out, with the `estimate`."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
@@ -99,22 +115,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     buckets = materialize(buckets.join(shared, "bucket"), reliable=True)
     sets = materialize(_sets_of(docs, buckets.select("id").distinct(), width), reliable=True)
 
+    own = unshared_shingles(sets)
+    sizes = classes.select("id", "n_shingles").join(own, "id", "left").select("id", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
+    buckets = materialize(buckets.join(sizes.where(100 * F.col("common") >= percent * F.col("n")), "id"), reliable=True)
+
     links = None
     components = buckets.select("id", F.col("id").alias("component")).distinct()
     for number in range(PIVOT_ROUNDS + 1):
         placed = materialize(buckets.join(components, "id"), reliable=True)
         open_buckets = placed.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(number)) if number else F.col("id")).alias("pivot"),
+            F.min_by(F.struct("id", "component", "n", "common"), F.xxhash64("id", F.lit(number)) if number else F.struct(F.col("n") - F.col("common"), "id")).alias("pivot"),
         ).where("low <> high")
         if number < PIVOT_ROUNDS:
-            met = placed.join(open_buckets, "bucket").where(F.col("component") != F.col("pivot.component"))
+            met = placed.join(open_buckets, "bucket").where((F.col("component") != F.col("pivot.component")) & possible("pivot.n", "pivot.common", percent))
             pairs = likely(met.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct(), classes, percent / 100)
             pairs = pairs.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
         else:
             left = placed.join(open_buckets.select("bucket"), "bucket")
-            right = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-            met = left.withColumnRenamed("id", "a").join(right, "bucket").where("component < other")
+            right = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
+            met = left.withColumnRenamed("id", "a").join(right, "bucket").where((F.col("component") < F.col("other")) & possible("n_b", "common_b", percent))
             pairs = likely(met.select("a", "b").distinct(), classes, percent / 100)
         new = materialize(verified(pairs, sets, percent), reliable=True)
         if new.isEmpty():
