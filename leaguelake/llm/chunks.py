@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut and counted together; one longer text stays whole.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 6_000_000
 #: Chunks that one Python worker remembers before it starts to forget those not met lately.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 
 #: Separator control characters, which Unicode does not count as white space but Arrow does.
 SEPARATORS = r"[\x1c-\x1f]"
@@ -30,6 +30,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Rec
             stop = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+            pa.default_memory_pool().release_unused()
 
 
 def split_at_blanks(texts: pa.Array) -> pa.ListArray:

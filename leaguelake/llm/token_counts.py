@@ -31,7 +31,7 @@ from .chunks import Remembered, distinct, split_at_blanks, text_slices
 #: What the split step of word-level tokenizers keeps as words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Transitions that a worker keeps; a full table is compiled afresh.
-TRANSITIONS = 1_000_000
+TRANSITIONS = 400_000
 
 
 class CountingTransducer(dict):
