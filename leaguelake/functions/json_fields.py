@@ -24,7 +24,6 @@ INSTANT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
 )
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-_JSON_SPACE_THEN_BRACE = r"^[ \t\n\r]*\{"
 
 
 def parse_instant(text: Column) -> Column:
@@ -108,30 +107,18 @@ def present(name: str) -> Column:
     return F.col(f"{name}__state") != "missing"
 
 
-def complete_text(body: Column) -> Column:
-    """False when text follows the closing bracket of an object or array root.
-
-    The JSON parser stops after the first complete value, so `{"a": 1} x` parses; a document
-    that opens with a bracket must also end with the matching one (blanks aside). Only the
-    first and last kilobyte are inspected.
-    """
-    head = F.substring(body, 1, 1024)
-    tail = F.substring(body, -1024, 1024)
-    return (
-        F.when(F.regexp_like(head, F.lit(r"^[ \t\n\r]*\{")), F.regexp_like(tail, F.lit(r"\}[ \t\n\r]*$")))
-        .when(F.regexp_like(head, F.lit(r"^[ \t\n\r]*\[")), F.regexp_like(tail, F.lit(r"\][ \t\n\r]*$")))
-        .otherwise(F.lit(True))
-    )
+def whole_document(body: Column) -> Column:
+    """The JSON document that makes up the whole text, as a variant; null if there is none.
 
+    The parser stops after the first complete value, so the text is parsed as the first element of
+    an array whose second element is a mark that the text cannot foresee. Anything behind the
+    document displaces the mark."""
+    mark = F.sha2(body, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    found = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.when(found == mark, F.variant_get(wrapped, "$[0]", "variant"))
 
-def object_root(body: Column, doc: Column) -> Column:
-    """True when parsed JSON text has an object at its root.
 
-    The first non-blank character decides; the full document type is only computed in the
-    rare case where the first kilobyte is all blanks.
-    """
-    head = F.substring(body, 1, 1024)
-    all_blank = F.regexp_like(head, F.lit(r"^[ \t\n\r]*$"))
-    return F.when(all_blank, F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))).otherwise(
-        F.regexp_like(head, F.lit(_JSON_SPACE_THEN_BRACE))
-    )
+def object_root(body: Column) -> Column:
+    """True when valid JSON text has an object at its root."""
+    return F.startswith(F.ltrim(body, F.lit(" \t\n\r")), F.lit("{"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import bad, complete_text, extract_fields, object_root, ok, present
+from ..functions.json_fields import bad, extract_fields, object_root, ok, present, whole_document
 from ..schemas import MATCH_STATUSES
 
 # A response is refetched when another row has the same values of these columns (nulls
@@ -30,16 +30,16 @@ def response_reason(http_status: Column, body: Column, doc: Column) -> Column:
     return (
         F.when(http_status.isNull(), F.lit("no_response"))
         .when(http_status >= 400, F.lit("http_error"))
-        .when(body.isNull() | doc.isNull() | ~complete_text(body), F.lit("invalid_json"))
-        .when(~object_root(body, doc), F.lit("not_object"))
+        .when(body.isNull() | doc.isNull(), F.lit("invalid_json"))
+        .when(~object_root(body), F.lit("not_object"))
     )
 
 
 def classify_responses(landing: DataFrame) -> DataFrame:
     """Every landed response with the reason it cannot be used (or null) and whether a later
     fetch of the same request supersedes it."""
-    doc = F.try_parse_json(F.col("body"))
-    labelled = landing.select(
+    doc = F.col("doc")
+    labelled = landing.withColumn("doc", whole_document(F.col("body"))).select(
         "response_id",
         "batch_id",
         "competition_code",
@@ -70,21 +70,6 @@ def superseded_ids(landing: DataFrame) -> DataFrame:
     return keyed.where(F.col("seq") < F.col("_latest")).select("response_id")
 
 
-def spread_for_parsing(landing: DataFrame) -> DataFrame:
-    """Responses are independent and parsing them is CPU-bound. When the scan yields fewer
-    partitions than the cluster has task slots (a few large landing files), spread the rows
-    round-robin first so that every core parses; a landing of many files is left as it is,
-    so at scale no row moves before parsing."""
-    try:
-        slots = landing.sparkSession.sparkContext.defaultParallelism
-        partitions = landing.rdd.getNumPartitions()
-    except Exception:
-        return landing  # no local context (remote session): keep the scan's partitioning
-    if partitions >= slots:
-        return landing
-    return landing.repartition(slots)
-
-
 # Fields read from any JSON node: a competition body, a team element, a match element or a
 # refreshed match body. {column: (json path, kind)}; see functions.json_fields.
 FIELDS = {
@@ -119,8 +104,8 @@ def parse_responses(landing: DataFrame) -> DataFrame:
     0-based `position`). All rows carry the typed fields of their JSON node and the flags:
     has_status, status_valid, competition_ok, season_ok, team_ok, match_complete.
     """
-    landing = spread_for_parsing(landing)
-    doc = F.try_parse_json(F.col("body"))
+    landing = landing.withColumn("doc", whole_document(F.col("body")))
+    doc = F.col("doc")
     reason = response_reason(F.col("http_status"), F.col("body"), doc)
     staged = landing.select(
         *LANDING_COLUMNS, reason.alias("reason"), F.when(reason.isNull(), doc).alias("doc")

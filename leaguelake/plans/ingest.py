@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import contract, gate, merge, normalize, refresh, responses
 from ..session import materialize
-from ..sources.store import TableStore
+from ..sources.store import TableStore, initialize_tables
 from ..sources.tables import LeagueTables
 
 
@@ -174,10 +174,16 @@ def apply_run(
     report, then merge the loaded competitions and commit them as a new version."""
     if base_version is None:
         base_version = store.current_version()
+    if not base_version:
+        initialize_tables(spark, store.initial)
     stored = store.read(base_version)
+    # A repeated run is judged by the tables it first met, so that what it loaded itself cannot
+    # let a competition pass that failed before.
+    first = next((c.base_version for c in store.commits() if c.batch_id == batch_id), base_version)
+    judged_on = stored if first == base_version else store.read(first)
     parsed = responses.parse_responses(landing_run)
     counted = materialize(responses.counted_responses(parsed, landing_run))
-    frames = analyse_runs(landing_run, stored, counted, keep=True)
+    frames = analyse_runs(landing_run, judged_on, counted, keep=True)
     decision = materialize(frames.gate)
     frames = RunFrames(**{**frames.__dict__, "gate": decision})
     report = gate.load_report(landing_run, frames.teams, frames.listed_matches, frames.resolved, decision)
