@@ -18,8 +18,8 @@ SEPARATORS = r"[\x1c-\x1f]"
 WHITE_SPACE = r"[\s\x0b\x{85}\p{Z}]"
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of up to `SLICE_BYTES` of text, nulls in `text` made empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of up to `size` bytes of text, nulls in `text` made empty."""
     for batch in batches:
         at = batch.schema.get_field_index(text)
         batch = batch.set_column(at, text, pc.fill_null(batch.column(at), ""))
@@ -27,7 +27,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Rec
         start = 0
         while start < len(sizes):
             before = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
             pa.default_memory_pool().release_unused()
@@ -51,13 +51,13 @@ class Remembered:
     """Values of chunks, computed for many missing ones at a time. Two generations: when the
     young one is full it becomes the old one, whose chunks return to life when met again."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self.compute = compute
+    def __init__(self, compute: Callable[[list[str]], list], room: int = REMEMBERED):
+        self.compute, self.room = compute, room
         self.young: dict = {}
         self.old: dict = {}
 
     def values(self, keys: list[str]) -> list:
-        if len(self.young) > REMEMBERED:
+        if len(self.young) > self.room:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
         found = list(map(young.get, keys))

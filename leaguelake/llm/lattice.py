@@ -7,7 +7,6 @@ from math import exp, log
 
 #: How vocabularies mark the piece that begins a word.
 START = "▁"
-LONGEST = 24
 
 
 def log_sum(values: list[float]) -> float:
@@ -25,18 +24,24 @@ class PieceLattice:
         total = {first: sum(w + smooth for p, w in weights.items() if p.startswith(START) == first) for first in (True, False)}
         self.scores = {p: log((w + smooth) / total[p.startswith(START)]) + (0 if p.startswith(START) else log(1 - stops)) for p, w in weights.items()}
         self.stop = log(stops)
+        #: Scores of pieces, and None for what only begins one.
+        self.begun: dict[str, float | None] = {p[:n]: None for p in weights for n in range(1, len(p))} | self.scores
 
     def arcs(self, word: str) -> list[list[tuple[int, str, float]]]:
         """For each end in the marked word: (start, piece, score)."""
         marked, scores = START + word.replace(START, ""), self.scores
         ends = [[] for _ in range(len(marked) + 1)]
-        for end in range(1, len(marked) + 1):
-            for start in range(max(0, end - LONGEST), end):
-                if (score := scores.get(piece := marked[start:end])) is not None:
+        begun, size = self.begun, len(marked)
+        for start in range(size):
+            for end in range(start + 1, size + 1):
+                piece = marked[start:end]
+                if (score := begun.get(piece, 0.0)) == 0.0:
+                    break
+                if score is not None:
                     ends[end].append((start, piece, score))
-            if marked[end - 1] not in scores:
-                spelled = [f"<0x{b:02X}>" for b in marked[end - 1].encode()]
-                ends[end].append((end - 1, "", sum(scores.get(b, -20.0) for b in spelled)))
+            if marked[start] not in scores:
+                spelled = [f"<0x{b:02X}>" for b in marked[start].encode()]
+                ends[start + 1].append((start, "", sum(scores.get(b, -20.0) for b in spelled)))
         return ends
 
     def forward(self, ends: list[list[tuple[int, str, float]]]) -> list[float]:

@@ -28,6 +28,10 @@ from .elias_fano import EliasFano, encode
 
 #: Ids after which a block ends; only a single longer document makes a larger one.
 BLOCK_IDS = 2_000_000
+#: Bytes of text that are encoded together, and chunks that a worker remembers: the more of either,
+#: the fewer chunks are encoded twice.
+SLICE_BYTES = 24_000_000
+CACHED_CHUNKS = 500_000
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids bigint, id_bytes int, ids binary, ends binary"
 
@@ -40,7 +44,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.code = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
-        self.chunks = Remembered(self.encode)
+        self.chunks = Remembered(self.encode, CACHED_CHUNKS)
 
     def encode(self, chunks: list[str]) -> list[bytes]:
         packed = []
@@ -76,7 +80,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             row = {"part": part, "block": next(numbers), "doc_ids": doc_ids, "n_ids": int(ends[-1]), "id_bytes": width, "ids": b"".join(packed), "ends": encode(ends)}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("id_bytes", pa.int32()), ("ids", pa.binary()), ("ends", pa.binary())]))
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             found, codes, ends = distinct(split_at_blanks(batch.column("text")))
             ids, ends = spell_out(encoder.chunks.values(found), codes, ends, f"<u{width}")
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
