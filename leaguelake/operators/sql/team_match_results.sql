@@ -1,63 +1,12 @@
-WITH fct AS (
-SELECT m.id AS match_id,
-       c.id AS competition_id,
-       c.code AS competition_code,
-       c.name AS competition_name,
-       s.id AS season_id,
-       lpad(CAST(year(s.start_date) AS VARCHAR), 4, '0') || '/'
-         || right(lpad(CAST(year(s.end_date) AS VARCHAR), 4, '0'), 2) AS season,
-       m.matchday,
-       m.utc_date AS match_datetime_utc,
-       CAST(DATE '1970-01-01' + CAST(floor(epoch_us(m.utc_date) / 86400000000) AS INTEGER) AS DATE) AS match_date,
-       m.home_team_id,
-       ht.name AS home_team,
-       m.away_team_id,
-       awt.name AS away_team,
-       m.status,
-       m.home_goals,
-       m.away_goals,
-       m.winner AS winner_code,
-       CASE WHEN m.status = 'FINISHED' AND m.winner = 'HOME_TEAM' THEN ht.name
-            WHEN m.status = 'FINISHED' AND m.winner = 'AWAY_TEAM' THEN awt.name END AS winner_team,
-       CASE WHEN m.status = 'FINISHED' THEN
-            CASE m.winner WHEN 'HOME_TEAM' THEN 'HOME_WIN' WHEN 'AWAY_TEAM' THEN 'AWAY_WIN'
-                          WHEN 'DRAW' THEN 'DRAW' END END AS result,
-       CASE WHEN m.status = 'FINISHED' THEN m.home_goals + m.away_goals END AS total_goals,
-       CASE WHEN m.status = 'FINISHED' THEN m.home_goals - m.away_goals END AS goal_difference,
-       CASE WHEN m.status = 'FINISHED' THEN m.winner = 'DRAW' END AS is_draw,
-       CASE WHEN m.status = 'FINISHED' THEN
-            CASE WHEN m.winner = 'HOME_TEAM' THEN 3 WHEN m.winner = 'DRAW' THEN 1 ELSE 0 END END AS home_points,
-       CASE WHEN m.status = 'FINISHED' THEN
-            CASE WHEN m.winner = 'AWAY_TEAM' THEN 3 WHEN m.winner = 'DRAW' THEN 1 ELSE 0 END END AS away_points
-FROM matches m
-JOIN seasons s ON s.id = m.season_id
-JOIN competitions c ON c.id = s.competition_id
-JOIN teams ht ON ht.id = m.home_team_id
-JOIN teams awt ON awt.id = m.away_team_id
-
-), finished AS (
-  SELECT * FROM fct WHERE status = 'FINISHED'
-), sides AS (
-  SELECT match_id, competition_id, competition_code, competition_name, season_id, season, matchday,
-         match_date, home_team_id AS team_id, home_team AS team_name, away_team_id AS opponent_id,
-         away_team AS opponent_name, 'HOME' AS venue, home_goals AS goals_for, away_goals AS goals_against,
-         home_points AS points,
-         CASE WHEN result = 'HOME_WIN' THEN 1 ELSE 0 END AS win,
-         CASE WHEN result = 'DRAW' THEN 1 ELSE 0 END AS draw,
-         CASE WHEN result = 'AWAY_WIN' THEN 1 ELSE 0 END AS loss
-  FROM finished
-  UNION ALL
-  SELECT match_id, competition_id, competition_code, competition_name, season_id, season, matchday,
-         match_date, away_team_id, away_team, home_team_id, home_team, 'AWAY', away_goals, home_goals,
-         away_points,
-         CASE WHEN result = 'AWAY_WIN' THEN 1 ELSE 0 END,
-         CASE WHEN result = 'DRAW' THEN 1 ELSE 0 END,
-         CASE WHEN result = 'HOME_WIN' THEN 1 ELSE 0 END
-  FROM finished
-)
-SELECT match_id, competition_id, competition_code, competition_name, season_id, season, matchday,
-       match_date, team_id, team_name, opponent_id, opponent_name, venue, goals_for, goals_against,
-       goals_for - goals_against AS goal_difference,
-       CASE WHEN win = 1 THEN 'WIN' WHEN draw = 1 THEN 'DRAW' ELSE 'LOSS' END AS result,
-       points, win, draw, loss
-FROM sides
+SELECT match_id, competition_id, competition_code, competition_name, season_id, season, matchday, match_date,
+       if(at_home, home_team_id, away_team_id) AS team_id, if(at_home, home_team, away_team) AS team_name,
+       if(at_home, away_team_id, home_team_id) AS opponent_id, if(at_home, away_team, home_team) AS opponent_name,
+       if(at_home, 'HOME', 'AWAY') AS venue,
+       if(at_home, home_goals, away_goals) AS goals_for, if(at_home, away_goals, home_goals) AS goals_against,
+       if(at_home, 1, -1) * (home_goals - away_goals) AS goal_difference,
+       if(points = 3, 'WIN', if(points = 1, 'DRAW', 'LOSS')) AS result,
+       points, CAST(points = 3 AS INTEGER) AS win, CAST(points = 1 AS INTEGER) AS draw,
+       CAST(coalesce(winner_code = if(at_home, 'AWAY_TEAM', 'HOME_TEAM'), FALSE) AS INTEGER) AS loss
+FROM (SELECT f.*, v.at_home, if(v.at_home, f.home_points, f.away_points) AS points
+      FROM ({{fct_matches}}) f CROSS JOIN (SELECT unnest([TRUE, FALSE]) AS at_home) v
+      WHERE f.status = 'FINISHED')
