@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .chunks import distinct, text_slices
-from .lattice import PieceLattice
+from .lattice import PieceLattice, WordLattices
 
 #: A word that makes up more than one in so many tokens is frequent.
 FREQUENT = 100_000
@@ -76,13 +76,12 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def learn_pieces(words: DataFrame, pieces: dict[str, float]) -> PieceLattice:
     """Weights of all pieces, from how often each is expected in the distinct training words."""
-    first = PieceLattice(pieces, 0.4)
+    first = WordLattices(PieceLattice(pieces, 0.4))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for word in batch.column("word").to_pylist():
-                first.add_expected(word, counts)
+            counts.update(first.expected(batch.column("word").to_pylist()))
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.float64())], ["piece", "n"])
 
     expected = words.where("c > 0 and word <> ''").select("word").mapInArrow(expect, "piece string, n double")
@@ -95,9 +94,12 @@ def learn_pieces(words: DataFrame, pieces: dict[str, float]) -> PieceLattice:
 def spelled(words: DataFrame, lattice: PieceLattice) -> DataFrame:
     """Adds `spelling`: log10 of the probability of each word's spelling; 0 for the end."""
 
+    lattices = WordLattices(lattice)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [lattice.score(word) / log(10) if word else 0.0 for word in batch.column("word").to_pylist()]
+            words = batch.column("word").to_pylist()
+            scores = np.where([w == END for w in words], 0.0, lattices.score(words) / log(10))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "spelling"])
 
     return words.mapInArrow(score, "word string, n bigint, c bigint, spelling double")

@@ -9,6 +9,7 @@ tasks, and any store that Spark reads can hold them.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from .chunks import Remembered, distinct, spell_out, split_at_blanks, text_slices
 from .elias_fano import EliasFano, encode
@@ -37,21 +38,32 @@ BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids bigint, id_bytes int
 
 
 class ChunkEncoder:
-    """Packed ids of chunks between blanks, for tokenizers that drop white space."""
+    """Packed ids of chunks between blanks, for tokenizers that drop white space and never split
+    a run of ASCII letters before merging."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        # A task has one core: threads of its own would only take time from other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        for tokenizer in (self.tokenizer, self.letters):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Chunks of ASCII letters need no normalizing but for their case, and no splitting.
+        self.fold = str.lower if self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids else str
+        self.letters.normalizer, self.letters.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
         self.code = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
         self.chunks = Remembered(self.encode, CACHED_CHUNKS)
 
     def encode(self, chunks: list[str]) -> list[bytes]:
-        packed = []
+        plain = [c.isascii() and c.isalpha() for c in chunks]
+        letters = self.pack(self.letters, [self.fold(c) for c, p in zip(chunks, plain) if p])
+        others = self.pack(self.tokenizer, [c for c, p in zip(chunks, plain) if not p])
+        return [next(letters if p else others) for p in plain]
+
+    def pack(self, tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
         for at in range(0, len(chunks), 10_000):
-            found = self.tokenizer.encode_batch_fast(chunks[at : at + 10_000], add_special_tokens=False)
-            packed += [array(self.code, e.ids).tobytes() for e in found]
-        return packed
+            for found in tokenizer.encode_batch_fast(chunks[at : at + 10_000], add_special_tokens=False):
+                yield array(self.code, found.ids).tobytes()
 
 
 @lru_cache(maxsize=2)
