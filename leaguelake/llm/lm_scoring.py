@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -34,6 +35,9 @@ FREQUENT = 100_000
 DISCOUNT = 0.7
 #: The token that ends a document; words are never empty.
 END = ""
+#: Columns that carry a document's sums, or one of its rarer words, to where they are added up.
+PARTS = ["row", "lang", "word", "times", "document"]
+SUMS = ["doc_id", "held_out", "n_tokens", "known", "base", "score"]
 
 
 def read_pieces(model: bytes) -> dict[str, float]:
@@ -156,39 +160,43 @@ def score_documents(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
         """A row with the sums of each document's frequent words, and one for each other word."""
         for batch in text_slices(batches, "text"):
             words, codes, ends = _tokens(batch.column("text"))
-            langs = batch.column("lang").to_pylist()
-            values = {}
-            for lang in set(langs):
-                found = [frequent.value.get((lang, word)) if word else (0, 0.0, 0.0) for word in words]
-                values[lang] = np.array([v or (0, 0.0, 0.0) for v in found]).reshape(-1, 3), np.array([v is None for v in found], bool)
-            empty = words.index(END) if END in words else -1
-            ids, doc_ids, held, sums, rare = batch.column("row").to_pylist(), batch.column("doc_id"), batch.column("held_out"), [], [[], [], [], []]
-            for i, lang in enumerate(langs):
-                own, (score, missing) = codes[ends[i] : ends[i + 1]], values[lang]
-                sums.append([len(own) - (own == empty).sum() + 1, *(score[own].sum(axis=0) + frequent.value[lang, END])])
-                others, times = np.unique(own[missing[own]], return_counts=True)
-                for column, new in zip(rare, ([ids[i]] * len(others), [lang] * len(others), [words[w] for w in others], times.tolist())):
-                    column += new
-            tokens, known, base, total = np.array(sums).reshape(-1, 4).T
-            n = len(ids)
+            n, size, coded = batch.num_rows, max(len(words), 1), batch.column("lang").dictionary_encode()
+            langs, lang_of = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype("int64")
+            documents = np.repeat(np.arange(n), np.diff(ends))
+            if END in words:
+                real = codes != words.index(END)
+                documents, codes = documents[real], codes[real]
+            at, pairs = pd.factorize(lang_of[documents] * size + codes)
+            found = [frequent.value.get((langs[p // size], words[p % size])) for p in pairs.tolist()]
+            values = np.array([v or (0, 0.0, 0.0) for v in found]).reshape(-1, 3)
+            ends_of = np.array([frequent.value[lang, END] for lang in langs]).reshape(-1, 3)[lang_of]
+            known, base, total = (np.bincount(documents, values[at, i], n) + ends_of[:, i] for i in range(3))
+            tokens = np.bincount(documents, minlength=n) + 1
+            sums = [batch.column("doc_id"), batch.column("held_out"), pa.array(tokens, pa.int64()), pa.array(known), pa.array(base), pa.array(total)]
+            rows = batch.column("row")
+            # No word has a null lang. The row's number as the word spreads these rows over all tasks.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64()),
-                 pa.StructArray.from_arrays([doc_ids, held, pa.array(tokens.astype("int64")), pa.array(known), pa.array(base), pa.array(total)], ["doc_id", "held_out", "n_tokens", "known", "base", "score"])],
-                ["row", "lang", "word", "times", "document"],
+                [rows, pa.nulls(n, pa.string()), rows.cast(pa.string()), pa.nulls(n, pa.int64()), pa.StructArray.from_arrays(sums, SUMS)], PARTS
             )
-            if rare[0]:
+            rare = np.array([v is None for v in found], bool)[at]
+            places, others = pd.factorize(documents[rare] * len(pairs) + at[rare])
+            if len(others):
+                pair = pairs[others % len(pairs)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rare[0], pa.int64()), pa.array(rare[1]), pa.array(rare[2]), pa.array(rare[3], pa.int64()), pa.nulls(len(rare[0]), pa.struct([("doc_id", doc_ids.type), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.float64()), ("base", pa.float64()), ("score", pa.float64())]))],
-                    ["row", "lang", "word", "times", "document"],
+                    [rows.take(pa.array(others // len(pairs))), coded.dictionary.take(pa.array(pair // size)), pa.array(words, pa.string()).take(pa.array(pair % size)),
+                     pa.array(np.bincount(places), pa.int64()), pa.nulls(len(others), pa.struct([(name, column.type) for name, column in zip(SUMS, sums)]))],
+                    PARTS,
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.mapInArrow(add_up, f"row bigint, lang string, word string, times bigint, document struct<doc_id:{kind},held_out:boolean,n_tokens:bigint,known:double,base:double,score:double>")
-    joined = parts.join(vocabulary.where(~is_frequent).drop("n"), ["lang", "word"], "left")
+    # Words come first in the key: rows are sorted by its beginning.
+    joined = parts.join(vocabulary.where(~is_frequent).drop("n"), ["word", "lang"], "left")
     total = lambda name, of: F.sum(F.coalesce(F.col(of) * F.col("times"), F.col(f"document.{name}"), F.lit(0.0)))
     return joined.groupBy("row").agg(
-        F.max("document").alias("document"), total("known", "known").alias("known"), total("base", "base").alias("base_score"), total("score", "score").alias("score")
+        *(F.max(f"document.{name}").alias(name) for name in ("doc_id", "held_out", "n_tokens")),
+        total("known", "known").alias("known"), total("base", "base").alias("base_score"), total("score", "score").alias("score"),
     ).select(
-        "document.doc_id", "document.held_out", "document.n_tokens", F.round("known").cast("long").alias("n_known"),
+        "doc_id", "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score",
     )

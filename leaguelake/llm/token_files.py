@@ -33,13 +33,17 @@ BLOCK_IDS = 2_000_000
 #: the fewer chunks are encoded twice.
 SLICE_BYTES = 24_000_000
 CACHED_CHUNKS = 500_000
+#: Punctuation that often follows a word, and the last letter of the Latin-1 block, up to which
+#: letters have one form only.
+CLOSING_MARKS = ".,;:!?*#$%&"
+LAST_LATIN = "ÿ"
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids bigint, id_bytes int, ids binary, ends binary"
 
 
 class ChunkEncoder:
-    """Packed ids of chunks between blanks, for tokenizers that drop white space and never split
-    a run of ASCII letters before merging."""
+    """Packed ids of chunks between blanks, for tokenizers that drop white space and split runs of
+    letters from punctuation."""
 
     def __init__(self, tokenizer_json: str):
         # A task has one core: threads of its own would only take time from other tasks.
@@ -48,22 +52,31 @@ class ChunkEncoder:
         for tokenizer in (self.tokenizer, self.letters):
             tokenizer.no_truncation()
             tokenizer.no_padding()
-        # Chunks of ASCII letters need no normalizing but for their case, and no splitting.
-        self.fold = str.lower if self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids else str
-        self.letters.normalizer, self.letters.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+        same = lambda *texts: len({tuple(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts}) == 1
+        self.fold = str.lower if same("A", "a") else str
+        # Words of Latin letters need no normalizing but for their case, and no splitting.
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.code = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
         self.chunks = Remembered(self.encode, CACHED_CHUNKS)
 
     def encode(self, chunks: list[str]) -> list[bytes]:
-        plain = [c.isascii() and c.isalpha() for c in chunks]
-        letters = self.pack(self.letters, [self.fold(c) for c, p in zip(chunks, plain) if p])
-        others = self.pack(self.tokenizer, [c for c, p in zip(chunks, plain) if not p])
-        return [next(letters if p else others) for p in plain]
-
-    def pack(self, tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(chunks), 10_000):
-            for found in tokenizer.encode_batch_fast(chunks[at : at + 10_000], add_special_tokens=False):
-                yield array(self.code, found.ids).tobytes()
+        words, others = [], []
+        for chunk in chunks:
+            word = chunk.rstrip(CLOSING_MARKS)
+            simple = word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN)
+            words.append(self.fold(word) if simple else "")
+            others.append(chunk[len(word) :] if simple else chunk)
+        packed_words, packed_others = self.pack(self.letters, set(words)), self.pack(self.tokenizer, set(others))
+        return [packed_words[word] + packed_others[other] for word, other in zip(words, others)]
+
+    def pack(self, tokenizer: Tokenizer, texts: set[str]) -> dict[str, bytes]:
+        waiting, packed = list(texts), {}
+        for at in range(0, len(waiting), 10_000):
+            some = waiting[at : at + 10_000]
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            packed.update(zip(some, (array(self.code, e.ids).tobytes() for e in found)))
+        return packed
 
 
 @lru_cache(maxsize=2)

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from leaguelake.llm import byte_pairs, chat_perspectives, decontamination, html_extraction, line_dedup, lm_scoring, near_dedup, quality, token_counts, token_files
 from leaguelake.llm.cuckoo import CuckooFilter
 from leaguelake.llm.elias_fano import EliasFano, encode
+from leaguelake.llm.lattice import PieceLattice, WordLattices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 lower = lambda text: "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
@@ -178,6 +179,25 @@ def test_base_scores_and_total_probability(docs, texts):
         assert found[i].score < 0
 
 
+def test_lattices_of_many_words_equal_single_ones():
+    lattice = PieceLattice({"▁": 1.0, "▁a": 2.0, "▁ab": 1.0, "a": 3.0, "b": 1.0, "ba": 2.0, "bab": 0.5, "<0xC3>": 0.1}, 0.4)
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abé\x00▁") for _ in range(rng.randint(1, 9))) for _ in range(400)]
+    counts = Counter()
+    for word in words:
+        lattice.add_expected(word, counts)
+    many = WordLattices(lattice)
+    assert many.score(words).tolist() == pytest.approx([lattice.score(w) for w in words])
+    assert dict(many.expected(words)) == pytest.approx(dict(counts))
+
+
+def test_token_ids_of_words_with_marks_and_case():
+    content = tokenizer_path("word_bpe_49k.json").read_text()
+    library, encoder = Tokenizer.from_str(content), token_files.ChunkEncoder(content)
+    chunks = ["", "Word", "word...", "ÉCOLE,", "e\u0301t,", "ΣΑΣ.", "ǅ", "don't!", "it's.", "x1.", "!?", "µªß:", "<|endoftext|>.", "İ", "a\u0301", "ab" * 400]
+    assert [np.frombuffer(p, "<u2").tolist() for p in encoder.encode(chunks)] == [library.encode(c, add_special_tokens=False).ids for c in chunks]
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, "system", "alone")]
     found = chat_perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).orderBy("perspective", "turn").collect()
