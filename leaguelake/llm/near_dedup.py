@@ -9,8 +9,10 @@
    their registers, are verified on their full sets, and verified links are joined to components.
    Classes that a bucket holds in one component need no further comparison, so a large group of
    copies costs one comparison each, not one for every pair. Further rounds take other pivots.
-5. Pairs of classes that still share a bucket but no component are then all compared, so no pivot's
-   choice can lose a link.
+5. Classes that still share a bucket but no component may be linked without their pivot. Either they
+   share a shingle that the pivot lacks, and a join on such shingles finds them, or all they share
+   is in the pivot, and then what each has in common with it bounds their similarity. So no pivot's
+   choice can lose a link, and unlinked copies of one text do not all meet each other.
 """
 
 from __future__ import annotations
@@ -99,6 +101,26 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
 
 
+def remaining_pairs(placed: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes in different components that can be linked, for all buckets of
+    `pivots` (bucket, pivot)."""
+    members = placed.join(pivots, "bucket")
+    of_pivot = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("held"))
+    compared = members.select("id", "pivot").distinct().join(sets, "id").join(of_pivot, "pivot")
+    compared = materialize(compared.select("id", "pivot", F.array_except("shingles", "held").alias("outside")), reliable=True)
+
+    def pairs(left: DataFrame, keys: list[str]) -> DataFrame:
+        right = left.select(*keys, F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
+        met = left.withColumnRenamed("id", "a").join(right, keys)
+        return met.where((F.col("component") < F.col("other")) & possible("n_b", "common_b", percent)).select("a", "b")
+
+    inside = members.join(compared.select("id", "pivot", F.size("outside").alias("n_outside")), ["id", "pivot"])
+    inside = inside.withColumn("common", F.least("common", F.col("n") - F.col("n_outside")))
+    outside = members.select("id", "pivot", "component", "n", "common").distinct().join(compared, ["id", "pivot"])
+    outside = outside.withColumn("shingle", F.explode("outside")).drop("outside")
+    return pairs(inside, ["bucket"]).union(pairs(outside, ["pivot", "shingle"])).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """doc_id, n_shingles (long), component_id (the smallest doc_id that links lead to), kept
     (whether that is the document itself), for every row of `docs` (doc_id, text).
@@ -125,17 +147,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         placed = materialize(buckets.join(components, "id"), reliable=True)
         open_buckets = placed.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component", "n", "common"), F.xxhash64("id", F.lit(number)) if number else F.struct(F.col("n") - F.col("common"), "id")).alias("pivot"),
+            F.min_by(F.struct("id", "component", "n", "common"), F.xxhash64("id", F.lit(number)) if 0 < number < PIVOT_ROUNDS else F.struct(F.col("n") - F.col("common"), "id")).alias("pivot"),
         ).where("low <> high")
         if number < PIVOT_ROUNDS:
             met = placed.join(open_buckets, "bucket").where((F.col("component") != F.col("pivot.component")) & possible("pivot.n", "pivot.common", percent))
             pairs = likely(met.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct(), classes, percent / 100)
             pairs = pairs.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
         else:
-            left = placed.join(open_buckets.select("bucket"), "bucket")
-            right = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
-            met = left.withColumnRenamed("id", "a").join(right, "bucket").where((F.col("component") < F.col("other")) & possible("n_b", "common_b", percent))
-            pairs = likely(met.select("a", "b").distinct(), classes, percent / 100)
+            met = remaining_pairs(placed, open_buckets.select("bucket", F.col("pivot.id").alias("pivot")), sets, percent)
+            pairs = likely(met, classes, percent / 100)
         new = materialize(verified(pairs, sets, percent), reliable=True)
         if new.isEmpty():
             continue
