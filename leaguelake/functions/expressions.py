@@ -43,7 +43,7 @@ def utc_day(ts: str | Column) -> Column:
 
 def _floor_div(a: Column, b: Column) -> Column:
     """Exact floor division of longs for b > 0 (no floating-point rounding)."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def rounded_ratio(numerator: str | Column, denominator: str | Column, scale: int = 1) -> Column:

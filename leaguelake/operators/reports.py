@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import both_present, is_finished, rounded_ratio
+from ..functions.expressions import both_present, is_finished, rounded_ratio, utc_day
 from ..sources.tables import LeagueTables
 
 
@@ -164,6 +164,28 @@ def goals_by_matchday(tables: LeagueTables) -> DataFrame:
     ).select("competition", "matchday", "total_goals")
 
 
+def scoring_by_weekday(tables: LeagueTables) -> DataFrame:
+    """Finished matches and goals per match for each competition and weekday of kickoff in UTC,
+    1 for Monday to 7 for Sunday."""
+    scored = both_present("home_goals", "away_goals")
+    weekday = (F.weekday(utc_day("utc_date")) + 1).alias("weekday")
+    per_season = _finished(tables.matches).groupBy("season_id", weekday).agg(
+        F.count(F.lit(1)).alias("played"),
+        F.sum(F.when(scored, F.col("home_goals") + F.col("away_goals"))).alias("goals"),
+        F.count(F.when(scored, F.lit(1))).alias("scored"),
+    )
+    per_comp = _per_competition(tables, per_season).groupBy(
+        "competition_id", "competition", "weekday"
+    ).agg(*(F.sum(name).alias(name) for name in ("played", "goals", "scored")))
+    return per_comp.select(
+        "competition_id",
+        "competition",
+        "weekday",
+        F.col("played").alias("matches"),
+        rounded_ratio("goals", "scored").alias("goals_per_match"),
+    )
+
+
 def draw_percentage_by_competition(tables: LeagueTables) -> DataFrame:
     """Share of finished matches whose winner is exactly DRAW, per competition."""
     per_season = _finished(tables.matches).groupBy("season_id").agg(
@@ -237,3 +259,30 @@ def team_form(results: DataFrame, last: int = 5) -> DataFrame:
         F.array_join(F.transform("games", lambda g: g["letter"]), "").alias("form"),
         "form_points",
     )
+
+
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Each team's record against each opponent, over all competitions, seasons and venues.
+
+    A match without a known winner counts as played only. Teams stored under several names take
+    the smallest one; a team's matches against itself are left out.
+    """
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long")
+    return (
+        results.where(F.col("team_id") != F.col("opponent_id"))
+        .groupBy("team_id", "opponent_id")
+        .agg(
+            F.min("team_name").alias("team_name"),
+            F.min("opponent_name").alias("opponent_name"),
+            F.count(F.lit(1)).alias("played"),
+            total("win").alias("wins"),
+            total("draw").alias("draws"),
+            total("loss").alias("losses"),
+            total("goals_for").alias("goals_for"),
+            total("goals_against").alias("goals_against"),
+        )
+        .select(
+            "team_id", "team_name", "opponent_id", "opponent_name", "played",
+            "wins", "draws", "losses", "goals_for", "goals_against",
+        )
+    )

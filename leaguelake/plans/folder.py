@@ -1,8 +1,8 @@
 """Every league query as a function of (spark, folder), over tables stored as
 `<folder>/<table>.parquet`.
 
-These are the entry points a scheduler or notebook calls; each returns a lazy DataFrame built
-from the operators, so nothing runs until the caller writes or collects it.
+These are the entry points a scheduler or notebook calls. Reports over the stored tables are lazy;
+standings and the jobs that read the landing write working tables when they are called.
 """
 
 from __future__ import annotations
@@ -89,6 +89,14 @@ def team_form(spark: SparkSession, folder: str) -> DataFrame:
     return reports.team_form(marts.team_match_results(marts.fct_matches(read_folder(spark, folder))))
 
 
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.head_to_head(marts.team_match_results(marts.fct_matches(read_folder(spark, folder))))
+
+
+def scoring_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scoring_by_weekday(read_folder(spark, folder))
+
+
 def season_overview(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.season_overview(marts.fct_matches(read_folder(spark, folder)))
 

@@ -37,3 +37,10 @@ def test_position_within_equals_row_number(spark):
     got = position_within(df, ["g"], order, "pos").select("g", "id", "pos")
     want = df.select("g", "id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("pos"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ratios_of_very_large_counts_are_exact(spark):
+    rng = random.Random(11)
+    cases = [(rng.randrange(10**12, 10**14), rng.randrange(1, 10**6)) for _ in range(300)]
+    rows = spark.createDataFrame(cases, "n long, d long").select("n", "d", rounded_ratio("n", "d").alias("r")).collect()
+    assert [int(r.r * 100) for r in rows] == [(200 * r.n + r.d) // (2 * r.d) for r in rows]
