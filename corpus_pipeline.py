@@ -22,9 +22,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes lines found in ten or more documents out of all of them."""
-    lines = line_dedup.drop_shared_lines(docs, min_docs=10)
-    return lines.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Leaves lines found in ten or more documents only in the one with the smallest doc_id. Drops
+    documents of which nothing is left, since others hold all of their lines."""
+    lines = line_dedup.drop_shared_lines(docs, min_docs=10, keeper="doc_id")
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(line_dedup.BLANKS)) == "")
+    return lines.where(~emptied).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

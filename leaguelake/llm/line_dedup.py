@@ -39,10 +39,13 @@ def line_keys(text: str = "text"):
     return F.transform(plain, lambda line: F.when(line != "", key(line)))
 
 
-def count_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Reference counts: high, low, n_docs (documents with the line, each counted once)."""
-    keys = docs.select(F.explode(F.array_distinct(line_keys(text))).alias("key")).where("key is not null")
-    return keys.groupBy("key.high", "key.low").agg(F.count("*").alias("n_docs"))
+def count_lines(docs: DataFrame, text: str = "text", keeper: str | None = None) -> DataFrame:
+    """Reference counts: high, low, n_docs (documents with the line, each counted once) and, if
+    `keeper` names a column of ids, first_id (the smallest id among these documents)."""
+    ids = [F.col(keeper).alias("id")] if keeper else []
+    keys = docs.select(F.explode(F.array_distinct(line_keys(text))).alias("key"), *ids).where("key is not null")
+    first = [F.min("id").alias("first_id")] if keeper else []
+    return keys.groupBy("key.high", "key.low").agg(F.count("*").alias("n_docs"), *first)
 
 
 def change_counts(counts: DataFrame, added: DataFrame | None = None, deleted: DataFrame | None = None) -> DataFrame:
@@ -137,21 +140,22 @@ class LineFilters:
         return found
 
 
-def drop_lines(docs: DataFrame, filters: DataFrame, text: str = "text") -> DataFrame:
+def drop_lines(docs: DataFrame, filters: DataFrame, text: str = "text", own: str | None = None) -> DataFrame:
     """Takes the lines that `filters` hold out of `text` and adds n_lines (before) and n_dropped
     (both long; columns of these names are replaced). Null or empty text is one empty line, which
     always stays, and comes back empty. Lines keep their order; no row is dropped. Documents that
-    were not counted can lose a line wrongly, about once in 8,000 lines."""
+    were not counted can lose a line wrongly, about once in 8,000 lines. The column `own` may list,
+    by the low half of their keys, lines that stay in a document although `filters` hold them."""
     docs = docs.select([c for c in docs.columns if c not in ("n_lines", "n_dropped")])
     names = docs.columns
     docs = docs.withColumns({"n_dropped": F.lit(0).cast("long"), "n_lines": F.lit(None).cast("long")})
     for at in range(0, filters.first()["n_shards"], SHARDS_AT_ONCE):
         docs = materialize(docs, reliable=True) if at else docs
-        docs = _drop_held(docs, LineFilters(filters.where(F.col("shard").between(at, at + SHARDS_AT_ONCE - 1))), text)
+        docs = _drop_held(docs, LineFilters(filters.where(F.col("shard").between(at, at + SHARDS_AT_ONCE - 1))), text, own)
     return docs.select(*names, "n_lines", "n_dropped")
 
 
-def _drop_held(docs: DataFrame, held: LineFilters, text: str) -> DataFrame:
+def _drop_held(docs: DataFrame, held: LineFilters, text: str, own: str | None) -> DataFrame:
     keys = line_keys(text)
     part = lambda name: F.transform(keys, lambda key: F.coalesce(key[name], F.lit(0)))
     hashed = docs.withColumns({"_high": part("high"), "_low": part("low")})
@@ -162,6 +166,11 @@ def _drop_held(docs: DataFrame, held: LineFilters, text: str) -> DataFrame:
             high, low = (batch.column(c).flatten().to_numpy() for c in ("_high", "_low"))
             hit = held.contains(high, low) & ((high != 0) | (low != 0))
             ends = np.cumsum([0, *map(len, batch.column("_high"))])
+            if own:
+                stay = batch.column(own)
+                for i in np.flatnonzero(stay.is_valid().to_numpy(zero_copy_only=False)):
+                    lines = slice(ends[i], ends[i + 1])
+                    hit[lines] &= ~np.isin(low[lines], stay[int(i)].values.to_numpy())
             gone = np.diff(np.concatenate([[0], np.cumsum(hit)])[ends])
             texts = [t or "" for t in batch.column(text).to_pylist()]
             for i in np.flatnonzero(gone):
@@ -178,7 +187,15 @@ def _drop_held(docs: DataFrame, held: LineFilters, text: str) -> DataFrame:
     return hashed.mapInArrow(drop, schema)
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int, text: str = "text") -> DataFrame:
-    """Counts the lines of `docs` and drops those found in at least `min_docs` of them."""
-    counts = materialize(count_lines(docs, text), reliable=True)
-    return drop_lines(docs, build_filters(counts, min_docs), text)
+def drop_shared_lines(docs: DataFrame, min_docs: int, text: str = "text", keeper: str | None = None) -> DataFrame:
+    """Counts the lines of `docs` and drops those found in at least `min_docs` of them. If `keeper`
+    names a column of ids, the document with the smallest id keeps the line, so none is lost."""
+    counts = materialize(count_lines(docs, text, keeper), reliable=True)
+    filters = build_filters(counts, min_docs)
+    if not keeper:
+        return drop_lines(docs, filters, text)
+    # A line has one keeper, so these lists are never longer than the keeper's own text.
+    shared = counts.where(F.col("n_docs") >= min_docs)
+    owners = shared.groupBy(F.col("first_id").alias("_first_id")).agg(F.collect_list("low").alias("_own"))
+    joined = docs.join(owners, F.col(keeper).eqNullSafe(F.col("_first_id")), "left").drop("_first_id")
+    return drop_lines(joined, filters, text, own="_own").drop("_own")

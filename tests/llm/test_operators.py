@@ -18,6 +18,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from leaguelake.llm import byte_pairs, chat_perspectives, decontamination, html_extraction, line_dedup, lm_scoring, near_dedup, quality, token_counts, token_files
 from leaguelake.llm.cuckoo import CuckooFilter
 from leaguelake.llm.elias_fano import EliasFano, encode
@@ -119,6 +120,16 @@ def test_shared_lines_go_and_come_back_when_documents_are_deleted(docs, texts, m
     assert [found[i].text for i in ids] == expected_lines([texts[i] for i in ids], 3)
 
 
+def test_one_document_keeps_each_shared_line(spark):
+    copies = [(i, "Terms apply\nfirst half\n\nSecond half", "en") for i in range(30, 42)]
+    others = [(i, f"terms APPLY \nown line {i}", "en") for i in (7, 50)]
+    rows = [(i, text, lang, len(text)) for i, text, lang in copies + others]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int").repartition(3)
+    found = by_id(corpus_pipeline.drop_shared_lines(spark, docs, ""))
+    assert {i: row.text for i, row in found.items()} == {7: "terms APPLY \nown line 7", 30: "first half\n\nSecond half", 50: "own line 50"}
+    assert all(row.n_chars == len(row.text) for row in found.values())
+
+
 def test_text_statistics_and_verdicts(docs, texts):
     found = by_id(quality.judge(quality.text_statistics(docs)))
     for i, text in enumerate(texts):
