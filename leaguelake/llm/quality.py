@@ -42,9 +42,10 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 MEASURES = {"symbol_share": 0.03, "repeat_share": 0.3, "word_length": 1.5}
 #: Interquartile ranges that a document may lie beyond its group's quartiles.
 SPREAD = 3.0
-#: Documents from which a language and source have limits of their own; smaller groups take those
-#: of their language, merged from the same sketches.
-GROUP_DOCS = 100
+#: Documents with which a language and source count as much as their whole language, merged from the
+#: same sketches; the more a group has, the more its own quantiles count. Quartiles of ten values are
+#: off by about a third of their range.
+GROUP_DOCS = 10
 
 
 def measured(stats: DataFrame) -> DataFrame:
@@ -65,10 +66,10 @@ def group_limits(rows: DataFrame) -> DataFrame:
     groups = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch.values())
     languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES))
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
-    limits = []
+    own, limits = F.col("n") / (F.col("n") + GROUP_DOCS), []
+    quantile = F.kll_sketch_get_quantile_double
     for measure, slack in MEASURES.items():
-        chosen = F.when(F.col("n") >= GROUP_DOCS, F.col(measure)).otherwise(F.col(f"lang_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (own * quantile(measure, F.lit(q)) + (1 - own) * quantile(f"lang_{measure}", F.lit(q)) for q in (0.25, 0.75))
         reach = SPREAD * (high - low) + slack
         limits += [(low - reach).alias(f"min_{measure}"), (high + reach).alias(f"max_{measure}")]
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)

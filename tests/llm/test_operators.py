@@ -143,6 +143,14 @@ def test_text_statistics_and_verdicts(docs, texts):
         assert not (row.kept and row.base_failed)
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    sources = [("large", 400, 5), ("small", 60, 9), ("single", 1, 12)]
+    rows = [("en", source, 100, 100 * length, 0, 0) for source, n, length in sources for _ in range(n)]
+    stats = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_repeat_words long")
+    kept = Counter(r.source for r in quality.judge(stats).where("kept").collect())
+    assert kept == {"large": 400, "small": 60}
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = []
     for text in texts:
