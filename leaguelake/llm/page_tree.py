@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import log1p
 
@@ -123,6 +124,7 @@ class PageTree(HTMLParser):
         total = max(1, self.root.chars)
         depth: dict[int, int] = {}
         around: dict[int, frozenset[str]] = {}
+        alike = {id(node): Counter(child.tag for child in node.children) for node in self.nodes}
         rows = []
         for node in self.nodes:
             up = node.parent
@@ -133,7 +135,7 @@ class PageTree(HTMLParser):
             rows.append([
                 log1p(node.chars), node.chars / node.tags, node.linked / max(1, node.chars), node.stops / max(1, node.words + 1),
                 node.chars / total, depth[id(node)], len(siblings), node.chars / max(1, up.chars if up else node.chars),
-                sum(s.tag == node.tag for s in siblings) if len(siblings) < 50 else 50,
+                alike[id(up)][node.tag] if up else 1,
                 node.tag == "p", node.tag in ("h1", "h2", "h3", "h4"), node.tag in ("ul", "ol", "li"),
                 *(kind in node.kinds for kind in TOKENS), *(kind in above for kind in TOKENS),
             ])

@@ -23,6 +23,7 @@ from leaguelake.llm import byte_pairs, chat_perspectives, decontamination, html_
 from leaguelake.llm.cuckoo import CuckooFilter
 from leaguelake.llm.elias_fano import EliasFano, encode
 from leaguelake.llm.lattice import PieceLattice, WordLattices
+from leaguelake.llm.page_tree import PageTree
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 lower = lambda text: "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
@@ -237,6 +238,11 @@ def test_extraction_on_layouts_it_was_not_fitted_on(spark):
     assert [found[i].text for i in (900, 901, 902)] == ["", "", ""]
 
 
+def test_siblings_of_the_same_tag_are_counted_at_every_size():
+    rows = PageTree("<div>" + "<p>text</p>" * 70 + "<form>search</form></div>").features()
+    assert [row[8] for row in rows] == [1, 1, *[70] * 70, 1]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id string, text string")
