@@ -7,6 +7,9 @@ windows filed under it; its place in the window fixes where the window must begi
 bound), the window must fit into the document (length bound), and the words are then compared in
 full. Benchmarks are joined in blocks of a fixed number of windows, so the memory that a task needs
 depends neither on the corpus nor on the size of the benchmark.
+
+Passages name their window, not its items: a phrase may stand in very many of these. `items_of_sets`
+looks the items up on Spark, once for all documents that hold the same windows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from hashlib import md5
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -30,7 +34,7 @@ ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 #: Windows that travel to the tasks at once.
 BLOCK_WINDOWS = 200_000
 
-MATCHES = T.ArrayType(T.StructType().add("item_id", "string").add("first", "integer").add("after", "integer"))
+MATCHES = T.ArrayType(T.StructType().add("window", "string").add("first", "integer").add("after", "integer"))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -38,8 +42,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Distinct windows of all items: words (joined by blanks) and the ids of their items. An item
-    of fewer words is one window; one without words, or without text, has none."""
+    """Distinct pairs of item_id and words (one of the item's windows, joined by blanks). An item of
+    fewer words is one window; one without words, or without text, has none."""
     schema = "item_id string, words string"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +57,7 @@ def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["item_id", "words"])
 
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
-    return items.mapInArrow(cut, schema).groupBy("words").agg(F.collect_set("item_id").alias("items"))
+    return items.mapInArrow(cut, schema).distinct()
 
 
 def word_counts(docs: DataFrame, words: set[str]) -> Counter:
@@ -73,38 +77,37 @@ def word_counts(docs: DataFrame, words: set[str]) -> Counter:
 class WindowIndex:
     """Windows filed under their rarest word."""
 
-    def __init__(self, windows: Iterable[tuple[str, list[str]]], counts: Counter):
-        self.by_word: dict[str, list[tuple[int, tuple[str, ...], list[str]]]] = defaultdict(list)
-        for joined, items in windows:
+    def __init__(self, windows: Iterable[str], counts: Counter):
+        self.by_word: dict[str, list[tuple[int, tuple[str, ...], str]]] = defaultdict(list)
+        for joined in windows:
             words = tuple(joined.split(" "))
             at = min(range(len(words)), key=lambda i: (counts[words[i]], words[i]))
-            self.by_word[words[at]].append((at, words, items))
+            self.by_word[words[at]].append((at, words, md5(joined.encode()).hexdigest()))
 
     def matches(self, words: list[str]) -> list[dict]:
-        """Every occurrence of a window, as (item, first word, word after the last)."""
+        """Every occurrence of a window, as (window, first word, word after the last)."""
         if self.by_word.keys().isdisjoint(words):
             return []
-        found = set()
+        found = []
         for place, word in enumerate(words):
-            for at, window, items in self.by_word.get(word, ()):
+            for at, window, name in self.by_word.get(word, ()):
                 first, after = place - at, place - at + len(window)
                 if first >= 0 and after <= len(words) and tuple(words[first:after]) == window:
-                    found.update((item, first, after) for item in items)
-        return [{"item_id": item, "first": first, "after": after} for item, first, after in sorted(found)]
+                    found.append({"window": name, "first": first, "after": after})
+        return found
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Adds to every row of `docs` (with `text`) n_words (long) and passages: all occurrences of
-    windows of `width` benchmark words, each with its item_id, first word and the word after its
-    last. Columns of these names are replaced; nulls count as texts without words, and an item
-    without id has the empty id. Repeated rows, of either table, change nothing for others."""
+    windows of `width` benchmark words, each with its window (MD5 of its words), first word and the
+    word after its last. Columns of these names are replaced; nulls count as texts without words. Repeated rows, of either table, change nothing for others."""
     spark = docs.sparkSession
     docs = docs.select([c for c in docs.columns if c not in ("n_words", "passages")])
     joined, n_blocks = docs, 0
-    rows = ((row.words, row.items) for row in item_windows(benchmark, width).toLocalIterator())
+    rows = (row.words for row in item_windows(benchmark, width).select("words").distinct().toLocalIterator())
     for windows in chain(batched(rows, BLOCK_WINDOWS), [()]):
         if windows or not n_blocks:
-            counts = word_counts(docs, {word for words, _ in windows for word in words.split(" ")}) if windows else Counter()
+            counts = word_counts(docs, {word for words in windows for word in words.split(" ")}) if windows else Counter()
             # A task holds one block at a time: what earlier blocks found is written first.
             joined = materialize(joined, reliable=True) if n_blocks else joined
             joined = _join_block(joined, spark.sparkContext.broadcast(WindowIndex(windows, counts)), n_blocks)
@@ -117,7 +120,7 @@ def _join_block(docs: DataFrame, index, number: int) -> DataFrame:
     names = [f"_words_{number}", f"_passages_{number}"]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("item_id", pa.string()), ("first", pa.int32()), ("after", pa.int32())]))
+        kind = pa.list_(pa.struct([("window", pa.string()), ("first", pa.int32()), ("after", pa.int32())]))
         for batch in batches:
             sizes, passages = [], []
             for text in batch.column("text"):
@@ -130,6 +133,25 @@ def _join_block(docs: DataFrame, index, number: int) -> DataFrame:
     return docs.mapInArrow(join, T.StructType([*docs.schema, *added]))
 
 
+def _windows(passages: str):
+    return F.array_sort(F.array_distinct(F.transform(passages, lambda p: p["window"])))
+
+
+def set_id(passages: str = "passages"):
+    """A digest of the set of windows in the passages; null if there are none."""
+    return F.when(F.size(passages) > 0, F.sha2(F.array_join(_windows(passages), ","), 256))
+
+
+def items_of_sets(found: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+    """For each distinct set of windows in the passages of `found`: its set_id and items, the sorted
+    ids of all items with one of these windows. An item without id has the empty id. `found` should
+    be a written table, and `width` the one it was made with."""
+    sets = found.select(set_id().alias("set_id"), _windows("passages").alias("windows")).where("set_id is not null").dropDuplicates(["set_id"])
+    items = item_windows(benchmark, width).select(F.md5("words").alias("window"), "item_id")
+    pairs = sets.select("set_id", F.explode("windows").alias("window")).join(items, "window")
+    return pairs.groupBy("set_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+
+
 def words_hit(passages: str = "passages"):
     """Words that lie in at least one passage (long)."""
     spans = F.array_sort(F.transform(passages, lambda p: F.struct(p["first"], p["after"])))

@@ -68,15 +68,22 @@ def token_file_index(spark: SparkSession, folder: str, end_id: int = 2) -> DataF
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats ten or more consecutive words of a benchmark item."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = decontamination.find_passages(docs, table(spark, folder, "benchmark")).drop("text")
-    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"])))
-    hit = decontamination.words_hit()
-    return found.select(
+    benchmark = table(spark, folder, "benchmark")
+    found = decontamination.find_passages(docs, benchmark).select(
+        "doc_id", "n_words", "passages", decontamination.words_hit().alias("n_hit")
+    )
+    found = materialize(found, reliable=True)
+    items = decontamination.items_of_sets(found, benchmark).select(
+        "set_id", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    )
+    # Documents without passages match nothing; a key of their own spreads them over the tasks.
+    key = F.coalesce(decontamination.set_id(), F.concat(F.lit("none "), F.col("doc_id").cast("string")))
+    return found.withColumn("set_id", key).join(items, "set_id", "left").select(
         "doc_id",
         "n_words",
-        hit.alias("n_hit"),
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "n_hit",
+        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         (F.size("passages") > 0).alias("contaminated"),
     )
 

@@ -172,7 +172,9 @@ def test_benchmark_passages_equal_a_scan(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", 7)
     items = [("a", " ".join(texts[0].split()[3:16])), ("a", "zz"), ("b", "One"), (None, None), ("c", texts[2])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    found = by_id(decontamination.find_passages(docs, benchmark).withColumn("hit", decontamination.words_hit()))
+    passages = decontamination.find_passages(docs, benchmark).withColumns({"hit": decontamination.words_hit(), "set_id": decontamination.set_id()}).cache()
+    items_of = {r.set_id: set(r["items"]) for r in decontamination.items_of_sets(passages, benchmark).collect()}
+    found = by_id(passages)
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     windows = {(item, tuple(w[i : i + 10])) for item, text in items for w in [split(text)] if w for i in range(max(1, len(w) - 9))}
     for i, text in enumerate(texts):
@@ -182,7 +184,16 @@ def test_benchmark_passages_equal_a_scan(spark, docs, texts, monkeypatch):
                 if tuple(words[at : at + len(window)]) == window:
                     hit.update(range(at, at + len(window)))
                     of.add(item)
-        assert (found[i].n_words, found[i].hit, {p.item_id for p in found[i].passages}) == (len(words), len(hit), of)
+        assert (found[i].n_words, found[i].hit, items_of.get(found[i].set_id, set())) == (len(words), len(hit), {item or "" for item in of})
+
+
+def test_a_phrase_of_many_items_is_one_passage(spark):
+    phrase = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([(f"item {i}", f"{phrase} {i}") for i in range(40)], "item_id string, text string")
+    docs = spark.createDataFrame([(i, f"{i} {phrase}") for i in range(100, 103)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).cache()
+    assert [[(p.first, p.after) for p in r.passages] for r in found.collect()] == [[(1, 11)]] * 3
+    assert [r["items"] for r in decontamination.items_of_sets(found, benchmark).collect()] == [sorted(f"item {i}" for i in range(40))]
 
 
 def test_base_scores_and_total_probability(docs, texts):
