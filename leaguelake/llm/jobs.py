@@ -7,6 +7,7 @@ Tokenizer files are looked up in the folder that the environment variable TOKENI
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, materialize
-from . import byte_pairs, chat_perspectives, decontamination, html_extraction, line_dedup, lm_scoring, near_dedup, quality, token_counts, token_files
+from . import byte_pairs, chat_perspectives, decontamination, html_extraction, line_dedup, lm_scoring, near_dedup, quality, token_counts, token_files, vector_codes
 
 
 def tokenizer_file(name: str) -> str:
@@ -124,3 +125,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = html_extraction.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, the error that it brings, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = vector_codes.train_codebooks(vectors)
+    coded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, codebooks))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
