@@ -20,19 +20,20 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     The perspective's own turns have the role assistant, other speakers are users with their name
     in the header. `system` is an instruction, never a participant. A turn without speaker belongs
     to a user named unknown, who has no perspective; a null text is empty. Marks of the format
-    inside a text are broken by a backslash. Repeated turns stay repeated; a conversation without
+    inside a text or name are broken by a backslash, and a name stays on one line. Repeated turns stay repeated; a conversation without
     participants gives no rows."""
     turns = turns.select("conv_id", "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
     speakers = turns.where("speaker is not null and speaker <> 'system'").select(F.col("conv_id").alias("of"), F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker").eqNullSafe(F.col("perspective"))
+    harmless = lambda text: F.replace(text, F.lit("<|"), F.lit("<\\|"))
     role = F.when(own, "assistant").when(F.col("speaker") == "system", "system").otherwise("user")
-    name = F.when(F.col("role") == "user", F.concat(F.lit(" name="), F.coalesce("speaker", F.lit("unknown")))).otherwise("")
+    name = F.when(F.col("role") == "user", F.concat(F.lit(" name="), harmless(F.translate(F.coalesce("speaker", F.lit("unknown")), "\n", " ")))).otherwise("")
     header = F.concat(F.lit(OPEN), "role", name, F.lit("\n"))
     start = F.char_length("header").cast("long")
     return (
         turns.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
         .withColumn("role", role)
-        .withColumns({"header": header, "body": F.concat(F.replace("text", F.lit("<|"), F.lit("<\\|")), F.lit(CLOSE))})
+        .withColumns({"header": header, "body": F.concat(harmless(F.col("text")), F.lit(CLOSE))})
         .select(
             "conv_id", "perspective", "turn", "speaker", "role",
             F.concat("header", "body").alias("rendered"),

@@ -18,6 +18,11 @@ SEPARATORS = r"[\x1c-\x1f]"
 WHITE_SPACE = r"[\s\x0b\x{85}\p{Z}]"
 
 
+def free_prefix(columns: list[str]) -> str:
+    """Begins no name in `columns`."""
+    return "_" * (1 + max(map(len, columns), default=0))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of up to `size` bytes of text, nulls in `text` made empty."""
     for batch in batches:

@@ -1,22 +1,24 @@
-"""Cuckoo filters: sets of 128-bit keys in about two bytes a key that also allow deletion."""
+"""Cuckoo filters: sets of 128-bit keys in about four bytes a key that also allow deletion."""
 
 from __future__ import annotations
 
 import numpy as np
 
 SLOTS = 4
+#: Different fingerprints. A filter wrongly claims about one key in 500 million.
+MARKS = (1 << 32) - 1
 #: Moves after which a key goes to the stash instead.
 MOVES = 200
 
 
 def fingerprints(low: np.ndarray) -> np.ndarray:
-    """16 bits of the key, never 0, which marks a free slot."""
-    return (low % np.uint64(65535)).astype("uint16") + np.uint16(1)
+    """32 bits of the key, never 0, which marks a free slot."""
+    return (low % np.uint64(MARKS)).astype("uint32") + np.uint32(1)
 
 
 def jump(prints):
     """Distance between the two buckets of a fingerprint, the same from either of them."""
-    return (prints * 0x9E3779B1) >> 8
+    return ((prints & 0xFFFF) * 0x9E3779B1) >> 8
 
 
 class CuckooFilter:
@@ -29,10 +31,10 @@ class CuckooFilter:
     @classmethod
     def sized(cls, keys: int) -> CuckooFilter:
         buckets = 1 << max(4, int(keys / SLOTS / 0.8).bit_length())
-        return cls(np.zeros((buckets, SLOTS), "uint16"), [])
+        return cls(np.zeros((buckets, SLOTS), "uint32"), [])
 
     def _places(self, high: int, low: int) -> tuple[int, int, int]:
-        mark = low % 65535 + 1
+        mark = low % MARKS + 1
         first = high & self.mask
         return mark, first, first ^ (jump(mark) & self.mask)
 
@@ -52,14 +54,14 @@ class CuckooFilter:
             if free.size:
                 self.table[bucket, free[0]] = mark
                 return
-        self.stash.append(bucket << 16 | mark)
+        self.stash.append(bucket << 32 | mark)
 
     def delete(self, high: int, low: int) -> None:
         """Takes out a key that was inserted before."""
         mark, first, second = self._places(high, low)
         for bucket in (first, second):
-            if bucket << 16 | mark in self.stash:
-                self.stash.remove(bucket << 16 | mark)
+            if bucket << 32 | mark in self.stash:
+                self.stash.remove(bucket << 32 | mark)
                 return
             held = np.flatnonzero(self.table[bucket] == mark)
             if held.size:
@@ -73,5 +75,5 @@ class CuckooFilter:
         found = ((self.table[first] == marks[:, None]) | (self.table[second] == marks[:, None])).any(axis=1)
         if self.stash:
             wide = marks.astype("int64")
-            found |= np.isin(first << 16 | wide, self.stash) | np.isin(second << 16 | wide, self.stash)
+            found |= np.isin(first << 32 | wide, self.stash) | np.isin(second << 32 | wide, self.stash)
         return found

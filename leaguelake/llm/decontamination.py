@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
+from .chunks import free_prefix
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 find_words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
@@ -103,22 +104,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     word after its last. Columns of these names are replaced; nulls count as texts without words. Repeated rows, of either table, change nothing for others."""
     spark = docs.sparkSession
     docs = docs.select([c for c in docs.columns if c not in ("n_words", "passages")])
-    joined, n_blocks = docs, 0
+    joined, n_blocks, free = docs, 0, free_prefix(docs.columns)
     rows = (row.words for row in item_windows(benchmark, width).select("words").distinct().toLocalIterator())
     for windows in chain(batched(rows, BLOCK_WINDOWS), [()]):
         if windows or not n_blocks:
             counts = word_counts(docs, {word for words in windows for word in words.split(" ")}) if windows else Counter()
             # A task holds one block at a time: what earlier blocks found is written first.
             joined = materialize(joined, reliable=True) if n_blocks else joined
-            joined = _join_block(joined, spark.sparkContext.broadcast(WindowIndex(windows, counts)), n_blocks)
+            joined = _join_block(joined, spark.sparkContext.broadcast(WindowIndex(windows, counts)), [f"{free}words_{n_blocks}", f"{free}passages_{n_blocks}"])
             n_blocks += 1
-    found = [F.col(f"_passages_{n}") for n in range(n_blocks)]
-    return joined.select(*docs.columns, F.col("_words_0").alias("n_words"), reduce(F.concat, found).alias("passages"))
+    found = [F.col(f"{free}passages_{n}") for n in range(n_blocks)]
+    return joined.select(*docs.columns, F.col(f"{free}words_0").alias("n_words"), reduce(F.concat, found).alias("passages"))
 
 
-def _join_block(docs: DataFrame, index, number: int) -> DataFrame:
-    names = [f"_words_{number}", f"_passages_{number}"]
-
+def _join_block(docs: DataFrame, index, names: list[str]) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("window", pa.string()), ("first", pa.int32()), ("after", pa.int32())]))
         for batch in batches:

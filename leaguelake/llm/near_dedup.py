@@ -115,7 +115,7 @@ def remaining_pairs(placed: DataFrame, pivots: DataFrame, sets: DataFrame, perce
         return met.where((F.col("component") < F.col("other")) & possible("n_b", "common_b", percent)).select("a", "b")
 
     inside = members.join(compared.select("id", "pivot", F.size("outside").alias("n_outside")), ["id", "pivot"])
-    inside = inside.withColumn("common", F.least("common", F.col("n") - F.col("n_outside")))
+    inside = inside.withColumn("common", F.least("common", F.col("n") - F.col("n_outside"))).where(100 * F.col("common") >= percent * F.col("n"))
     outside = members.select("id", "pivot", "component", "n", "common").distinct().join(compared, ["id", "pivot"])
     outside = outside.withColumn("shingle", F.explode("outside")).drop("outside")
     return pairs(inside, ["bucket"]).union(pairs(outside, ["pivot", "shingle"])).distinct()

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds, as long: n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with
+    """Adds, as long (columns of these names are replaced): n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with
     a word that equal an earlier line) and n_repeat_words (words inside three-word windows that
     occur more than once). Words lie between ASCII white space; a null text has none."""
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -81,7 +83,8 @@ def judge(stats: DataFrame) -> DataFrame:
     `stats` is read twice, so it should be a written table. Nulls in lang or source form groups of
     their own; repeated rows are judged alike."""
     rows = measured(stats)
-    limits = group_limits(rows)
+    # Written first, the limits have a known size: Spark sends few to the rows instead of shuffling them.
+    limits = materialize(group_limits(rows), reliable=True)
     usual = F.lit(True)
     for m in MEASURES:
         usual &= F.coalesce(F.col(m).between(F.col(f"min_{m}"), F.col(f"max_{m}")), F.lit(True))

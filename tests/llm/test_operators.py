@@ -108,7 +108,7 @@ def expected_lines(texts, min_docs):
 
 def test_shared_lines_go_and_come_back_when_documents_are_deleted(docs, texts, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
-    monkeypatch.setattr(line_dedup, "SHARDS_AT_ONCE", 2)
+    monkeypatch.setattr(line_dedup, "SENT_BYTES", 50)
     found = by_id(line_dedup.drop_shared_lines(docs, 3))
     assert [found[i].text for i in range(len(texts))] == expected_lines(texts, 3)
     counts = line_dedup.count_lines(docs)
