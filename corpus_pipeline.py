@@ -17,8 +17,9 @@ from leaguelake.session import materialize
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that break the fixed rules or are unusual for their language and source."""
-    stats = materialize(quality.text_statistics(docs), reliable=True)
-    return quality.judge(stats).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    stats = materialize(quality.text_statistics(rows).drop("text"), reliable=True)
+    return quality.judge(stats).where("kept").select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
