@@ -11,8 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audits, dashboards, marts, normalize, refresh, reports, responses, staging
-from ..sources.tables import LeagueTables, as_stream_glob, read_folder, read_landing, table_paths
+from ..operators import audits, dashboards, forecasts, history, marts, normalize, ratings, refresh, repair, reports, responses, staging
+from ..sources.tables import LeagueTables, as_stream_glob, read_folder, read_landing, read_table, table_paths
 from ..session import checkpoint_dir, materialize
 from ..sources import store as store_module
 from ..sources.store import TableStore
@@ -97,6 +97,18 @@ def scoring_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scoring_by_weekday(read_folder(spark, folder))
 
 
+def strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.strength_ratings(marts.team_match_results(marts.fct_matches(read_folder(spark, folder))))
+
+
+def standings_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.standings_history(read_folder(spark, folder))
+
+
+def match_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.match_forecasts(read_folder(spark, folder).matches)
+
+
 def season_overview(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.season_overview(marts.fct_matches(read_folder(spark, folder)))
 
@@ -309,6 +321,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean rows of the five tables and the quarantined ones; return the clean matches."""
+    root = _workspace(spark, "store_repair")
+    repair.write_repaired(repair.repair(read_folder(spark, folder)), root)
+    return read_table(spark, "matches", f"{root}/matches")
+
+
 def initialize_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create any of the five tables missing from `folder`; report each with its row count."""
     return store_module.initialize_tables(spark, table_paths(folder))
