@@ -305,6 +305,13 @@ def backfill_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.backfill_landed_batches(spark, _landing(spark, folder), store)
 
 
+def load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every landed run and return the log of the records that each inserted or updated."""
+    store = _store(spark, folder, "load_changes")
+    ingest.backfill_landed_batches(spark, _landing(spark, folder), store)
+    return ingest.log_changes(spark, store)
+
+
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.build_marts(spark, read_folder(spark, folder), _workspace(spark, "marts"))
 

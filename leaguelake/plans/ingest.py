@@ -17,12 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import contract, gate, merge, normalize, refresh, responses
+from ..operators import changes, contract, gate, merge, normalize, refresh, responses
 from ..session import materialize
-from ..sources.store import TableStore, initialize_tables
+from ..sources.store import TableStore, initialize_tables, path_exists
 from ..sources.tables import LeagueTables
 
 
+CHANGES = "batch_id bigint, table_name string, record_key string, change string, changed_columns array<string>"
+
+
 class IngestFailed(RuntimeError):
     """Raised after a run's good competitions are written, naming the failed ones."""
 
@@ -171,15 +174,20 @@ def apply_run(
     base_version: int | None = None,
 ) -> RunResult:
     """Analyse one run against the store's current tables, write the quarantine and the load
-    report, then merge the loaded competitions and commit them as a new version."""
-    if base_version is None:
+    report, then merge the loaded competitions and commit them as a new version.
+
+    A caller that names `base_version` applies the run anew on that version, whatever came of an
+    earlier attempt."""
+    anew = base_version is not None
+    if not anew:
         base_version = store.current_version()
     if not base_version:
         initialize_tables(spark, store.initial)
     stored = store.read(base_version)
     # A repeated run is judged by the tables it first met, so that what it loaded itself cannot
     # let a competition pass that failed before.
-    first = next((c.base_version for c in store.commits() if c.batch_id == batch_id), base_version)
+    attempts = [] if anew else [c.base_version for c in store.commits() if c.batch_id == batch_id]
+    first = attempts[0] if attempts else base_version
     judged_on = stored if first == base_version else store.read(first)
     parsed = responses.parse_responses(landing_run)
     counted = materialize(responses.counted_responses(parsed, landing_run))
@@ -249,3 +257,15 @@ def backfill_landed_batches(spark: SparkSession, landing: DataFrame, store: Tabl
             continue
         apply_run(spark, select_run(landing, batch_id), store, batch_id)
     return store.read().matches
+
+
+def log_changes(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Adds what each applied run changed to the change log of the store, and returns the log. Runs
+    that it already holds are skipped, and one that changed nothing adds no rows."""
+    path = f"{store.root}/changes"
+    for commit in store.commits():
+        target = f"{path}/version={commit.version}"
+        if not path_exists(spark, target):
+            found = changes.load_changes(store.read(commit.base_version), store.read(commit.version), commit.batch_id)
+            found.write.mode("overwrite").parquet(target)
+    return spark.read.schema(CHANGES).parquet(path).select("batch_id", "table_name", "record_key", "change", "changed_columns")

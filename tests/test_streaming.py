@@ -53,3 +53,20 @@ def test_landing_stream_equals_backfill_with_late_rows(spark, scratch):
     assert as_bag(rows_of(streamed)) == as_bag(rows_of(backfilled))
     for name, frame in store.read().as_dict().items():
         assert as_bag(rows_of(frame)) == as_bag(rows_of(batch_store.read().as_dict()[name])), name
+
+
+def test_a_run_that_lands_late_is_judged_by_the_tables_it_now_meets(spark, scratch):
+    """The first run lists team 3, which a match of the second run names; the first lands last."""
+    runs = [Landing(batch_id=n) for n in (1, 2, 3)]
+    runs[0].competition("A", 1, 10, [1, 2, 3], [match(1, 10, 1, 2)])
+    runs[1].competition("A", 1, 10, [1, 2], [match(2, 10, 1, 3)])
+    runs[2].competition("A", 1, 10, [1, 2], [match(3, 10, 2, 1)])
+    for number, run in enumerate((runs[1], runs[2], runs[0])):
+        run.frame(spark).coalesce(1).write.parquet(f"{scratch}/late-run/chunk={number}")
+    names = ("competitions", "seasons", "teams", "season_teams", "matches")
+    initial = {n: str(scratch / "late-run-initial" / n) for n in names}
+    initialize_tables(spark, initial).collect()
+    store = TableStore(spark, str(scratch / "late-run-store"), initial)
+    stream = landing_stream.read_landing_stream(spark, f"{scratch}/late-run/chunk=*")
+    streamed = landing_stream.landing_stream_ingest(spark, stream, store, str(scratch / "late-run-buffer"), str(scratch / "late-run-ck"))
+    assert sorted(r.id for r in streamed.collect()) == [1, 2, 3]
