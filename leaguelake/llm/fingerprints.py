@@ -40,17 +40,19 @@ def terms(text: str, width: int = WIDTH) -> Column:
     return F.flatten(F.transform(lists, hashed))
 
 
-def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key` and `fingerprint` (array of two bigint), one row for each key. Null, empty and blank
-    texts have the fingerprint zero. Rows that share a key count as one document of all their terms;
-    null is a key like others."""
-    votes = docs.select(F.col(key), F.posexplode_outer(terms(text)).alias("_at", "_h0")).withColumn("_h1", F.xxhash64("_h0"))
+def fingerprints(docs: DataFrame, *keys: str, text: str = "text") -> DataFrame:
+    """The columns `keys` (doc_id, if none are named) and `fingerprint` (array of two bigint), one row
+    for each key. Null, empty and blank texts have the fingerprint zero. Rows that share a key count as
+    one document of all their terms; null is a key like others. If `docs` is partitioned by one of the
+    keys, nothing is shuffled."""
+    keys = keys or ("doc_id",)
+    votes = docs.select(*keys, F.posexplode_outer(terms(text)).alias("_at", "_h0")).withColumn("_h1", F.xxhash64("_h0"))
     masked = lambda column, shift, mask: F.shiftrightunsigned(column, shift).bitwiseAND(F.lit(mask))
     # In byte b of _h0_s: how many hashes have bit 8 * b + s.
     by_block = [F.sum(masked(half, s, BYTES)).alias(f"{half}_{s}") for half in ("_h0", "_h1") for s in range(8)]
-    blocks = votes.groupBy(key, F.expr(f"_at div {BLOCK}").alias("_block")).agg(F.count("_at").alias("_n"), *by_block)
+    blocks = votes.groupBy(*keys, F.expr(f"_at div {BLOCK}").alias("_block")).agg(F.count("_at").alias("_n"), *by_block)
     in_all = [F.sum(masked(f"{half}_{s}", 8 * b, PAIR)).alias(f"{half}_{s}_{b}") for half in ("_h0", "_h1") for s in range(8) for b in range(4)]
-    counted = blocks.groupBy(key).agg(F.sum("_n").alias("_n"), *in_all)
+    counted = blocks.groupBy(*keys).agg(F.sum("_n").alias("_n"), *in_all)
 
     def majority(half: str) -> Column:
         chosen = []
@@ -62,7 +64,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         return reduce(lambda a, b: a.bitwiseOR(b), chosen)
 
     zero = F.array(F.lit(0).cast("long"), F.lit(0).cast("long"))
-    return counted.select(key, F.when(F.col("_n") > 0, F.array(majority("_h0"), majority("_h1"))).otherwise(zero).alias("fingerprint"))
+    return counted.select(*keys, F.when(F.col("_n") > 0, F.array(majority("_h0"), majority("_h1"))).otherwise(zero).alias("fingerprint"))
 
 
 def distance(a: str | Column, b: str | Column) -> Column:
