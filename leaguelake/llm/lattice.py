@@ -158,24 +158,26 @@ class WordLattices:
                 scores[places] = self._forward(marked)[0][-1] + self.lattice.stop
         return scores
 
-    def expected(self, words: list[str]) -> Counter:
-        """What `PieceLattice.add_expected` adds for all words."""
+    def expected(self, words: list[str], times: np.ndarray | None = None) -> Counter:
+        """What `PieceLattice.add_expected` adds for all words, each as often as `times` says."""
+        times = np.ones(len(words)) if times is None else times
         words = [w.replace(START, "") for w in words]
         counts: Counter = Counter()
         totals = np.zeros(len(self.pieces) + 1)
         for places, marked in self._grouped(words):
             if len(places) < MANY:
                 for i in places:
-                    self.lattice.add_expected(words[i], counts)
+                    self.lattice.add_expected(words[i], once := Counter())
+                    counts.update({piece: n * float(times[i]) for piece, n in once.items()})
                 continue
             reached, arcs = self._forward(marked)
             after = np.full(reached.shape, -np.inf)
             after[-1] = 0.0
-            shares = []
+            shares, often = [], np.asarray(times)[places]
             for start, end, rows, _, scores in reversed(arcs):
                 rest = scores + after[end, rows]
                 after[start, rows] = np.logaddexp(after[start, rows], rest)
-                shares.append(np.exp(reached[start, rows] + rest - reached[-1, rows]))
+                shares.append(np.exp(reached[start, rows] + rest - reached[-1, rows]) * often[rows])
             pieces = np.concatenate([arc[3] for arc in reversed(arcs)])
             totals += np.bincount(pieces, np.concatenate(shares), len(totals))
         for i in np.flatnonzero(totals).tolist():

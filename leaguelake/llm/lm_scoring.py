@@ -1,22 +1,20 @@
-"""Log probability of whole documents under a model of words and their spellings.
-
-The model reads a document as tokens: its words, then one end. A word is an arc of a lattice from
-blank to blank: known words have an arc of their own, and all ways to spell the word with an
-existing subword vocabulary add further arcs. The lattice's paths are summed, so the score is a
-marginal probability over every segmentation. Known words are weighted first by the document's
-language, then by the whole corpus, with absolute discounting; the discounted mass goes to the next
-level and at last to the spellings. The language itself costs its share of the documents.
-
-Words are counted per task before they are shuffled. Words so frequent that they could overload a
-key travel to the documents (at most `FREQUENT` of them, whatever the corpus); all others are
-joined by key.
+"""Log probability of whole documents under a subword lattice.
+
+The model reads a document as words, then one end. A word's probability is the sum over all ways to cut
+it into pieces of an existing vocabulary, found by a forward recursion in log space (see `lattice`), so
+the score is a marginal probability over every segmentation. The weights of the pieces are how often
+each is expected in the training words under the vocabulary's own order.
+
+Words are counted per task before they are shuffled, and each distinct word is scored once. Words so
+frequent that they could overload a key travel to the documents (at most `FREQUENT` of them, whatever
+the corpus); all others are joined by key.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log
+from math import log, log10
 
 import numpy as np
 import pandas as pd
@@ -32,11 +30,10 @@ from .lattice import PieceLattice, WordLattices
 
 #: A word that makes up more than one in so many tokens is frequent.
 FREQUENT = 100_000
-DISCOUNT = 0.7
 #: The token that ends a document; words are never empty.
 END = ""
 #: Columns that carry a document's sums, or one of its rarer words, to where they are added up.
-PARTS = ["row", "lang", "word", "times", "document"]
+PARTS = ["row", "word", "times", "document"]
 SUMS = ["doc_id", "held_out", "n_tokens", "known", "base", "score"]
 
 
@@ -54,41 +51,38 @@ def _tokens(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """lang, word, n (in all documents), c (in training documents), with the end as word ''."""
+    """word, n (in all documents), c (in training documents), with the end as word ''."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             words, codes, ends = _tokens(batch.column("text"))
-            langs = np.array(batch.column("lang").to_pylist(), object)
             trained = ~np.array(batch.column("held_out").to_pylist(), bool)
-            for lang in set(langs):
-                of = langs == lang
-                places = np.repeat(of, np.diff(ends))
-                n = np.bincount(codes[places], minlength=len(words))
-                c = np.bincount(codes[places & np.repeat(trained, np.diff(ends))], minlength=len(words))
-                keep = np.flatnonzero(n)
-                keep = keep[[words[i] != END for i in keep]] if END in words else keep
-                names = [words[i] for i in keep] + [END]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(names)), pa.array(names), pa.array(np.append(n[keep], of.sum())), pa.array(np.append(c[keep], (of & trained).sum()))],
-                    ["lang", "word", "n", "c"],
-                )
+            n = np.bincount(codes, minlength=len(words))
+            c = np.bincount(codes[np.repeat(trained, np.diff(ends))], minlength=len(words))
+            keep = [i for i, word in enumerate(words) if word != END]
+            columns = [words[i] for i in keep] + [END], np.append(n[keep], len(trained)), np.append(c[keep], trained.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(x, pa.int64()) for x in columns[1:])], ["word", "n", "c"])
 
-    counted = docs.mapInArrow(count, "lang string, word string, n bigint, c bigint")
-    return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+    counted = docs.select("text", "held_out").mapInArrow(count, "word string, n bigint, c bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+
+
+def _spread(words: DataFrame) -> DataFrame:
+    """The words dealt out for work that takes much longer than reading them."""
+    return words.repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
 
 
 def learn_pieces(words: DataFrame, pieces: dict[str, float]) -> PieceLattice:
-    """Weights of all pieces, from how often each is expected in the distinct training words."""
+    """Weights of all pieces, from how often each is expected in the training words."""
     first = WordLattices(PieceLattice(pieces, 0.4))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            counts.update(first.expected(batch.column("word").to_pylist()))
+            counts.update(first.expected(batch.column("word").to_pylist(), batch.column("c").to_numpy()))
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.float64())], ["piece", "n"])
 
-    expected = words.where("c > 0 and word <> ''").select("word").mapInArrow(expect, "piece string, n double")
+    expected = _spread(words.where("c > 0 and word <> ''").select("word", "c")).mapInArrow(expect, "piece string, n double")
     counts = {r.piece: r.n for r in expected.groupBy("piece").agg(F.sum("n").alias("n")).collect()}
     begun = sum(n for p, n in counts.items() if p.startswith("▁"))
     stops = min(0.9, max(0.1, begun / max(sum(counts.values()), 1)))
@@ -96,8 +90,8 @@ def learn_pieces(words: DataFrame, pieces: dict[str, float]) -> PieceLattice:
 
 
 def spelled(words: DataFrame, lattice: PieceLattice) -> DataFrame:
-    """Adds `spelling`: log10 of the probability of each word's spelling; 0 for the end."""
-
+    """Adds `spelling`: log10 of each word's probability, summed over its segmentations; 0 for the
+    end."""
     lattices = WordLattices(lattice)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,92 +100,69 @@ def spelled(words: DataFrame, lattice: PieceLattice) -> DataFrame:
             scores = np.where([w == END for w in words], 0.0, lattices.score(words) / log(10))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "spelling"])
 
-    return words.mapInArrow(score, "word string, n bigint, c bigint, spelling double")
+    return _spread(words).mapInArrow(score, "word string, n bigint, c bigint, spelling double")
 
 
 def learn(docs: DataFrame, pieces: dict[str, float]) -> tuple[DataFrame, int]:
-    """The written vocabulary (lang, word, n, known, base, score) of all documents, learned from
-    those not held out, and the number of training tokens."""
-    by_lang = materialize(count_words(docs), reliable=True)
-    words = materialize(by_lang.groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c")), reliable=True)
-    total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count_if(F.col("c") > 0).alias("types")).first()
-    n, v = total.tokens, total.types
-    scored = spelled(words, learn_pieces(words, pieces)).select("word", F.col("c").alias("c_all"), "spelling")
-    documents = F.coalesce(F.sum(F.when(F.col("word") == END, F.col("c"))), F.lit(0)).alias("lang_docs")
-    langs = by_lang.groupBy("lang").agg(F.sum("c").alias("lang_n"), F.count_if(F.col("c") > 0).alias("lang_v"), documents)
-    all_docs = by_lang.where(F.col("word") == END).agg(F.sum("c")).first()[0] or 0
-
-    def level(count: str, tokens, types, below):
-        """Discounted share of a word, plus the level below in proportion to what was discounted."""
-        share = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(tokens, F.lit(1))
-        return F.when(tokens > 0, share + DISCOUNT * types / F.greatest(tokens, F.lit(1)) * below).otherwise(below)
-
-    corpus = level("c_all", F.lit(n), F.lit(v), F.pow(F.lit(10.0), F.greatest("spelling", F.lit(-290.0))))
-    in_lang = level("c", F.col("lang_n"), F.col("lang_v"), corpus)
-    # Spellings too rare for a double are added up as logarithms: nothing else is known of them.
-    unseen = F.col("spelling") + F.log10(F.lit(DISCOUNT * v / n if n and v else 1.0)) + F.when(F.col("lang_v") > 0, F.log10(DISCOUNT * F.col("lang_v") / F.col("lang_n"))).otherwise(0.0)
-    language = F.when(F.col("word") == END, F.log10((F.col("lang_docs") + 1) / F.lit(all_docs + 100))).otherwise(0.0)
-    vocabulary = by_lang.join(scored, "word").join(langs, "lang").select(
-        "lang", "word", "n",
-        (F.col("c_all") > 0).cast("int").alias("known"),
-        F.log10((F.col("c_all") + 1) / F.lit(float(n + v + 1))).alias("base"),
-        (F.when((F.col("c_all") == 0) & (F.col("spelling") < -280), unseen).otherwise(F.log10(in_lang)) + language).alias("score"),
+    """The written vocabulary (word, n, known, base, score) of all documents, learned from those not
+    held out, and the number of training tokens."""
+    words = materialize(count_words(docs), reliable=True)
+    ends = F.sum(F.when(F.col("word") == END, F.col("c")))
+    tokens, types, documents = (x or 0 for x in words.agg(F.sum("c"), F.count_if(F.col("c") > 0), ends).first())
+    ending = (documents + 1) / (tokens + 2)
+    vocabulary = spelled(words, learn_pieces(words, pieces)).select(
+        "word", "n",
+        (F.col("c") > 0).cast("int").alias("known"),
+        F.log10((F.col("c") + 1) / F.lit(float(tokens + types + 1))).alias("base"),
+        F.when(F.col("word") == END, log10(ending)).otherwise(F.col("spelling") + log10(1 - ending)).alias("score"),
     )
-    return materialize(vocabulary, reliable=True), n
+    return materialize(vocabulary, reliable=True), tokens
 
 
 def score_documents(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
-    """Scores every row of `docs` (doc_id, text, lang, held_out); other columns are left out.
+    """Scores every row of `docs` (doc_id, text, held_out); other columns are left out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens (long), base_score and score (double,
-    log10). Training uses the rows whose held_out is false; null counts as false. A null text is
-    only an end, a null lang a language of its own. Repeated rows count and are scored each."""
-    docs = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "text",
-        F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("held_out", F.lit(False)).alias("held_out"),
-    )
-    vocabulary, n_train = learn(docs.drop("row", "doc_id"), pieces)
+    log10): the first charges each token its smoothed share of the training tokens, the second is the
+    lattice's. Training uses the rows whose held_out is false; null counts as false. A null text is
+    only an end. Repeated rows count and are scored each."""
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    vocabulary, n_train = learn(docs, pieces)
     everything = vocabulary.agg(F.sum("n")).first()[0] or 0
     is_frequent = (F.col("n") * FREQUENT > everything) | (F.col("word") == END)
     rows = vocabulary.where(is_frequent).toLocalIterator()
-    frequent = docs.sparkSession.sparkContext.broadcast({(r.lang, r.word): (r.known, r.base, r.score) for r in rows})
+    frequent = docs.sparkSession.sparkContext.broadcast({r.word: (r.known, r.base, r.score) for r in rows})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the sums of each document's frequent words, and one for each other word."""
         for batch in text_slices(batches, "text"):
             words, codes, ends = _tokens(batch.column("text"))
-            n, size, coded = batch.num_rows, max(len(words), 1), batch.column("lang").dictionary_encode()
-            langs, lang_of = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype("int64")
+            n, size = batch.num_rows, max(len(words), 1)
             documents = np.repeat(np.arange(n), np.diff(ends))
             if END in words:
                 real = codes != words.index(END)
                 documents, codes = documents[real], codes[real]
-            at, pairs = pd.factorize(lang_of[documents] * size + codes)
-            found = [frequent.value.get((langs[p // size], words[p % size])) for p in pairs.tolist()]
+            found = [frequent.value.get(word) for word in words]
             values = np.array([v or (0, 0.0, 0.0) for v in found]).reshape(-1, 3)
-            ends_of = np.array([frequent.value[lang, END] for lang in langs]).reshape(-1, 3)[lang_of]
-            known, base, total = (np.bincount(documents, values[at, i], n) + ends_of[:, i] for i in range(3))
+            known, base, total = (np.bincount(documents, values[codes, i], n) + frequent.value[END][i] for i in range(3))
             tokens = np.bincount(documents, minlength=n) + 1
             sums = [batch.column("doc_id"), batch.column("held_out"), pa.array(tokens, pa.int64()), pa.array(known), pa.array(base), pa.array(total)]
             rows = batch.column("row")
-            # No word has a null lang. The row's number as the word spreads these rows over all tasks.
-            yield pa.RecordBatch.from_arrays(
-                [rows, pa.nulls(n, pa.string()), rows.cast(pa.string()), pa.nulls(n, pa.int64()), pa.StructArray.from_arrays(sums, SUMS)], PARTS
-            )
-            rare = np.array([v is None for v in found], bool)[at]
-            places, others = pd.factorize(documents[rare] * len(pairs) + at[rare])
+            # No word begins with a blank. The row's number after it spreads these rows over all tasks.
+            own = pa.array([f" {row}" for row in rows.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([rows, own, pa.nulls(n, pa.int64()), pa.StructArray.from_arrays(sums, SUMS)], PARTS)
+            rare = np.array([v is None for v in found], bool)[codes]
+            places, others = pd.factorize(documents[rare] * size + codes[rare])
             if len(others):
-                pair = pairs[others % len(pairs)]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.take(pa.array(others // len(pairs))), coded.dictionary.take(pa.array(pair // size)), pa.array(words, pa.string()).take(pa.array(pair % size)),
-                     pa.array(np.bincount(places), pa.int64()), pa.nulls(len(others), pa.struct([(name, column.type) for name, column in zip(SUMS, sums)]))],
+                    [rows.take(pa.array(others // size)), pa.array(words, pa.string()).take(pa.array(others % size)), pa.array(np.bincount(places), pa.int64()),
+                     pa.nulls(len(others), pa.struct([(name, column.type) for name, column in zip(SUMS, sums)]))],
                     PARTS,
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.mapInArrow(add_up, f"row bigint, lang string, word string, times bigint, document struct<doc_id:{kind},held_out:boolean,n_tokens:bigint,known:double,base:double,score:double>")
-    # Words come first in the key: rows are sorted by its beginning.
-    joined = parts.join(vocabulary.where(~is_frequent).drop("n"), ["word", "lang"], "left")
+    parts = docs.mapInArrow(add_up, f"row bigint, word string, times bigint, document struct<doc_id:{kind},held_out:boolean,n_tokens:bigint,known:double,base:double,score:double>")
+    joined = parts.join(vocabulary.where(~is_frequent).drop("n"), "word", "left")
     total = lambda name, of: F.sum(F.coalesce(F.col(of) * F.col("times"), F.col(f"document.{name}"), F.lit(0.0)))
     return joined.groupBy("row").agg(
         *(F.max(f"document.{name}").alias(name) for name in ("doc_id", "held_out", "n_tokens")),

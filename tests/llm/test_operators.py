@@ -11,7 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import exp, log10
 from pathlib import Path
 
 import numpy as np
@@ -207,7 +207,22 @@ def test_base_scores_and_total_probability(docs, texts):
         base = sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert found[i].base_score == pytest.approx(base)
         assert (found[i].n_tokens, found[i].n_known) == (len(words), sum(counts[w] > 0 for w in words))
-        assert found[i].score < 0
+
+    # The lattice's score, against a sum over all segmentations written out one by one.
+    lattice = lm_scoring.learn_pieces(lm_scoring.count_words(docs.selectExpr("text", "doc_id % 7 = 2 as held_out")), pieces)
+    ending = (counts[""] + 1) / (total + 2)
+
+    def cuts(rest):
+        if not rest:
+            return 1.0
+        whole = sum(exp(lattice.scores[rest[:n]]) * cuts(rest[n:]) for n in range(1, len(rest) + 1) if rest[:n] in lattice.scores)
+        in_bytes = exp(sum(lattice.scores[f"<0x{b:02X}>"] for b in rest[0].encode())) * cuts(rest[1:]) if rest[0] not in lattice.scores else 0.0
+        return whole + in_bytes
+
+    for i, words in enumerate(tokens):
+        if max(map(len, words)) < 12:
+            spelled = sum(log10(cuts("▁" + word) * exp(lattice.stop) * (1 - ending)) for word in words if word)
+            assert found[i].score == pytest.approx(spelled + log10(ending))
 
 
 def test_lattices_of_many_words_equal_single_ones():
