@@ -110,13 +110,17 @@ def remaining_pairs(placed: DataFrame, pivots: DataFrame, sets: DataFrame, perce
     compared = materialize(compared.select("id", "pivot", F.array_except("shingles", "held").alias("outside")), reliable=True)
 
     def pairs(left: DataFrame, keys: list[str]) -> DataFrame:
-        right = left.select(*keys, F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
+        """What two sets share is at most the lesser of what they have in the pivot, plus the lesser of
+        what they share with others outside it."""
+        right = left.select(*keys, F.col("id").alias("b"), F.col("component").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("n", "within", "beyond")))
         met = left.withColumnRenamed("id", "a").join(right, keys)
-        return met.where((F.col("component") < F.col("other")) & possible("n_b", "common_b", percent)).select("a", "b")
+        most = F.least("within", "within_b") + F.least("beyond", "beyond_b")
+        return met.where((F.col("component") < F.col("other")) & (100 * most >= percent * (F.col("n") + F.col("n_b") - most))).select("a", "b")
 
-    inside = members.join(compared.select("id", "pivot", F.size("outside").alias("n_outside")), ["id", "pivot"])
-    inside = inside.withColumn("common", F.least("common", F.col("n") - F.col("n_outside"))).where(100 * F.col("common") >= percent * F.col("n"))
-    outside = members.select("id", "pivot", "component", "n", "common").distinct().join(compared, ["id", "pivot"])
+    within = F.least("common", F.col("n") - F.size("outside"))
+    members = members.join(compared, ["id", "pivot"]).withColumns({"within": within, "beyond": F.col("common") - within})
+    inside = members.select("bucket", "id", "component", "n", "within", F.lit(0).alias("beyond")).where(100 * F.col("within") >= percent * F.col("n"))
+    outside = members.select("id", "pivot", "component", "n", "within", "beyond", "outside").dropDuplicates(["id", "pivot"])
     outside = outside.withColumn("shingle", F.explode("outside")).drop("outside")
     return pairs(inside, ["bucket"]).union(pairs(outside, ["pivot", "shingle"])).distinct()
 
