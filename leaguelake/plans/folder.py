@@ -1,8 +1,9 @@
 """Every league query as a function of (spark, folder), over tables stored as
 `<folder>/<table>.parquet`.
 
-These are the entry points a scheduler or notebook calls. Reports over the stored tables are lazy;
-standings and the jobs that read the landing write working tables when they are called.
+These are the entry points a scheduler or notebook calls. Reports over the stored tables are lazy.
+Marts, merged tables, audits, load reports and quarantined records are written as tables of their own
+when they are called, under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import audits, dashboards, forecasts, history, marts, normalize, ratings, refresh, repair, reports, responses, staging
 from ..sources.tables import LeagueTables, as_stream_glob, read_folder, read_landing, read_table, table_paths
@@ -41,16 +43,27 @@ def stg_matches(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stg_matches(read_folder(spark, folder).matches)
 
 
+def _workspace(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_dir(spark)}/leaguelake/{job}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table of their own, written anew by each call."""
+    path = f"{_workspace(rows.sparkSession, name)}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def fct_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.fct_matches(read_folder(spark, folder))
+    return _written(marts.fct_matches(read_folder(spark, folder)), "fct_matches")
 
 
 def team_match_results(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.team_match_results(marts.fct_matches(read_folder(spark, folder)))
+    return _written(marts.team_match_results(marts.fct_matches(read_folder(spark, folder))), "team_match_results")
 
 
 def team_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.team_standings(read_folder(spark, folder))
+    return _written(marts.team_standings(read_folder(spark, folder)), "team_standings")
 
 
 def season_participants(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +167,7 @@ def same_team_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.data_audit(read_folder(spark, folder))
+    return _written(audits.data_audit(read_folder(spark, folder)), "data_audit")
 
 
 # ---------------------------------------------------------------------------------------
@@ -172,43 +185,47 @@ def _counted(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(responses.counted_responses(responses.parse_responses(landing), landing))
 
 
+def _parsed(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
+    """Parsed, de-duplicated records of one endpoint, for a single reader. Other responses are left
+    out by the scan, before any JSON is parsed."""
+    landing = _landing(spark, folder)
+    return responses.counted_responses(responses.parse_responses(landing.where(F.col("endpoint") == endpoint)), landing)
+
+
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.classify_responses(_landing(spark, folder))
 
 
 def normalize_competitions(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_competitions(_counted(spark, folder))
+    return normalize.normalize_competitions(_parsed(spark, folder, "competition"))
 
 
 def normalize_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_seasons(_counted(spark, folder))
+    return normalize.normalize_seasons(_parsed(spark, folder, "competition"))
 
 
 def normalize_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_teams(_counted(spark, folder))
+    return normalize.normalize_teams(_parsed(spark, folder, "teams"))
 
 
 def normalize_season_teams(spark: SparkSession, folder: str) -> DataFrame:
-    counted = _counted(spark, folder)
-    return normalize.normalize_season_teams(
-        normalize.normalize_seasons(counted), normalize.normalize_teams(counted)
-    )
+    return normalize.normalize_season_teams(normalize_seasons(spark, folder), normalize_teams(spark, folder))
 
 
 def normalize_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_matches(_counted(spark, folder))
+    return normalize.normalize_matches(_parsed(spark, folder, "matches"))
 
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.payload_rejects(_counted(spark, folder))
+    return _written(normalize.payload_rejects(_counted(spark, folder)), "quarantine")
 
 
 def invalid_status_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.invalid_status_matches(_counted(spark, folder))
+    return normalize.invalid_status_matches(_parsed(spark, folder, "matches"))
 
 
 def read_match_refreshes(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.read_match_refreshes(_counted(spark, folder)).drop("record")
+    return refresh.read_match_refreshes(_parsed(spark, folder, "match")).drop("record")
 
 
 def resolve_refreshes(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +265,7 @@ def gated_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _runs(spark, folder)[1].report
+    return _written(_runs(spark, folder)[1].report, "load_report")
 
 
 def _latest_run_merge(spark: SparkSession, folder: str) -> LeagueTables:
@@ -260,23 +277,23 @@ def _latest_run_merge(spark: SparkSession, folder: str) -> LeagueTables:
 
 
 def upsert_competitions(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest_run_merge(spark, folder).competitions
+    return _written(_latest_run_merge(spark, folder).competitions, "competitions")
 
 
 def upsert_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest_run_merge(spark, folder).seasons
+    return _written(_latest_run_merge(spark, folder).seasons, "seasons")
 
 
 def upsert_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest_run_merge(spark, folder).teams
+    return _written(_latest_run_merge(spark, folder).teams, "teams")
 
 
 def insert_season_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest_run_merge(spark, folder).season_teams
+    return _written(_latest_run_merge(spark, folder).season_teams, "season_teams")
 
 
 def upsert_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest_run_merge(spark, folder).matches
+    return _written(_latest_run_merge(spark, folder).matches, "matches")
 
 
 # ---------------------------------------------------------------------------------------
@@ -285,10 +302,6 @@ def upsert_matches(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def _workspace(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_dir(spark)}/leaguelake/{job}-{uuid.uuid4().hex}"
-
-
 def _store(spark: SparkSession, folder: str, job: str) -> TableStore:
     return TableStore(spark, _workspace(spark, job), table_paths(folder))
 

@@ -19,6 +19,12 @@ def folder(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(autouse=True)
+def before_writing(monkeypatch):
+    """Queries that write their table return the plan that makes it."""
+    monkeypatch.setattr(queries, "_written", lambda rows, name: rows)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -58,3 +64,13 @@ def test_team_form_limits_each_group_before_the_shuffle(spark, folder):
     # One group limit in the map stage and one after the exchange: a team with very many
     # matches still sends only its last few rows through the shuffle.
     assert plan.count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize(
+    "name,endpoint",
+    [("normalize_competitions", "competition"), ("normalize_teams", "teams"), ("normalize_matches", "matches"), ("read_match_refreshes", "match")],
+)
+def test_only_the_needed_responses_are_parsed(spark, folder, name, endpoint):
+    plan = plan_of(getattr(queries, name)(spark, folder))
+    bodies = [line for line in plan.splitlines() if "FileScan" in line and ",body#" in line]
+    assert len(bodies) == 1 and f"EqualTo(endpoint,{endpoint})" in bodies[0]
