@@ -277,3 +277,15 @@ def test_empty_tables(spark, docs):
     assert decontamination.find_passages(none, benchmark).count() == 0
     assert quality.judge(quality.text_statistics(none)).count() == 0
     assert lm_scoring.score_documents(none.selectExpr("*", "false as held_out"), {"▁": 1.0, "a": 1.0}).count() == 0
+
+
+def test_columns_of_any_name_come_back_as_they_were(spark, texts):
+    rows = [(i, text, "en", "s", "a", "b", "c") for i, text in enumerate(texts)]
+    named = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _high string, _words_0 string, n_words string")
+    benchmark = spark.createDataFrame([("x", texts[0])], "item_id string, text string")
+    assert {(r._high, r._words_0) for r in line_dedup.drop_shared_lines(named, 3, keeper="doc_id").collect()} == {("a", "b")}
+    assert {(r._high, r._words_0) for r in decontamination.find_passages(named, benchmark).collect()} == {("a", "b")}
+    good = corpus_pipeline.keep_good_texts(spark, named, "")
+    assert good.columns == named.columns
+    kept = good.collect()
+    assert {r.n_words for r in kept} == {"c"} and all(r.text == texts[r.doc_id] and len(r.text.split()) >= 50 for r in kept)
