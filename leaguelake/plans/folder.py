@@ -13,10 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, dashboards, forecasts, history, marts, normalize, ratings, refresh, repair, reports, responses, staging
+from ..operators import (
+    audits, dashboards, forecasts, history, marts, normalize, ratings, refresh, repair, reports, responses, staging, streaks, title_race,
+)
 from ..sources.tables import LeagueTables, as_stream_glob, read_folder, read_landing, read_table, table_paths
 from ..session import checkpoint_dir, materialize
 from ..sources import store as store_module
+from ..schemas import TABLE_ORDER
 from ..sources.store import TableStore
 from ..streaming import landing as landing_stream
 from ..streaming import standings as standings_stream
@@ -122,6 +125,14 @@ def match_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.match_forecasts(read_folder(spark, folder).matches)
 
 
+def result_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return streaks.result_streaks(read_folder(spark, folder).matches)
+
+
+def title_chances(spark: SparkSession, folder: str) -> DataFrame:
+    return title_race.title_chances(read_folder(spark, folder).matches)
+
+
 def season_overview(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.season_overview(marts.fct_matches(read_folder(spark, folder)))
 
@@ -318,6 +329,20 @@ def backfill_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.backfill_landed_batches(spark, _landing(spark, folder), store)
 
 
+def first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a store from nothing but the landing: five empty tables, then every landed run in order."""
+    root = _workspace(spark, "first_load")
+    store = TableStore(spark, f"{root}/tables", {name: f"{root}/empty/{name}" for name in TABLE_ORDER})
+    return ingest.backfill_landed_batches(spark, _landing(spark, folder), store)
+
+
+def source_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every landed run, then list the matches on which the stored tables and the source disagree."""
+    store = _store(spark, folder, "source_drift")
+    ingest.backfill_landed_batches(spark, _landing(spark, folder), store)
+    return ingest.source_drift(spark, _landing(spark, folder), store)
+
+
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed run and return the log of the records that each inserted or updated."""
     store = _store(spark, folder, "load_changes")
@@ -341,6 +366,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled refresh for every landed run; return the outcome of each stage."""
+    root = _workspace(spark, "scheduled_runs")
+    store = TableStore(spark, f"{root}/tables", table_paths(folder))
+    return pipeline.scheduled_runs(spark, _landing(spark, folder), store, f"{root}/marts", f"{root}/stage_log")
+
+
 def store_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean rows of the five tables and the quarantined ones; return the clean matches."""
     root = _workspace(spark, "store_repair")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, contract, gate, merge, normalize, refresh, responses
+from ..operators import changes, contract, drift, gate, merge, normalize, refresh, responses
 from ..session import materialize
 from ..sources.store import TableStore, initialize_tables, path_exists
 from ..sources.tables import LeagueTables
@@ -269,3 +269,22 @@ def log_changes(spark: SparkSession, store: TableStore) -> DataFrame:
             found = changes.load_changes(store.read(commit.base_version), store.read(commit.version), commit.batch_id)
             found.write.mode("overwrite").parquet(target)
     return spark.read.schema(CHANGES).parquet(path).select("batch_id", "table_name", "record_key", "change", "changed_columns")
+
+
+def source_drift(spark: SparkSession, landing: DataFrame, store: TableStore) -> DataFrame:
+    """Where the stored matches disagree with the latest run of each competition that `landing` holds.
+    Matches count as no longer listed only where that run loaded, by the load reports of the store."""
+    latest = drift.latest_runs(landing)
+    runs = landing.join(latest, drift.RUN, "left_semi")
+    counted = materialize(responses.counted_responses(responses.parse_responses(runs), runs))
+    stored = store.read()
+    frames = analyse_runs(runs, stored, counted)
+    invalid = frames.invalid.select(*drift.RUN, "match_id")
+    listed = frames.listed_matches.select(*drift.RUN, F.col("id").alias("match_id")).unionByName(invalid)
+    reports = [f"{store.root}/runs/batch_id={b}/load_report" for b in sorted({c.batch_id for c in store.commits()})]
+    differing = drift.differing_matches(stored.matches, frames.incoming_matches)
+    if not reports:
+        return differing
+    loaded = spark.read.parquet(*reports).where(~F.col("failed"))
+    seasons = frames.seasons.join(loaded, drift.RUN, "left_semi")
+    return differing.unionByName(drift.unlisted_matches(stored.matches, seasons, listed))

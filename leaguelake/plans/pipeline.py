@@ -19,6 +19,7 @@ from ..sources.tables import LeagueTables
 from . import ingest
 
 MART_NAMES = ("fct_matches", "team_match_results", "team_standings")
+STAGE_LOG = "batch_id bigint, stage string, outcome string, failures bigint"
 
 
 def build_marts(spark: SparkSession, tables: LeagueTables, marts_dir: str) -> DataFrame:
@@ -42,6 +43,7 @@ class Stage:
     stage: str
     status: str  # 'succeeded', 'failed' or 'skipped'
     detail: str
+    failures: int | None = None  # failed competitions or data tests; None for a skipped stage
 
 
 def full_refresh(
@@ -50,31 +52,49 @@ def full_refresh(
     store: TableStore,
     marts_dir: str,
     raise_on_failure: bool = True,
+    batch_id: int | None = None,
 ) -> list[Stage]:
-    """Ingest the latest run, rebuild staging and marts, then audit the stored tables."""
+    """Ingest a run (default: the latest), rebuild staging and marts, then audit the stored tables."""
     stages: list[Stage] = []
-    batch_id = ingest.latest_batch(landing)
     if batch_id is None:
-        stages.append(Stage("ingest", "succeeded", "no landed run"))
+        batch_id = ingest.latest_batch(landing)
+    if batch_id is None:
+        stages.append(Stage("ingest", "succeeded", "no landed run", 0))
     else:
         result = ingest.apply_run(spark, ingest.select_run(landing, batch_id), store, batch_id)
         if result.failed:
-            stages.append(Stage("ingest", "failed", f"run {batch_id}: {', '.join(result.failed)}"))
+            stages.append(Stage("ingest", "failed", f"run {batch_id}: {', '.join(result.failed)}", len(result.failed)))
             stages += [Stage("build_marts", "skipped", ""), Stage("data_audit", "skipped", "")]
             if raise_on_failure:
                 raise ingest.IngestFailed(batch_id, result.failed)
             return stages
-        stages.append(Stage("ingest", "succeeded", f"run {batch_id} as version {result.version}"))
+        stages.append(Stage("ingest", "succeeded", f"run {batch_id} as version {result.version}", 0))
     tables = store.read()
     build_marts(spark, tables, marts_dir)
-    stages.append(Stage("build_marts", "succeeded", marts_dir))
+    stages.append(Stage("build_marts", "succeeded", marts_dir, 0))
     audit = audits.data_audit(tables)
     audit.write.mode("overwrite").parquet(f"{marts_dir.rstrip('/')}/data_audit")
     failed = audits.failed_tests(spark.read.parquet(f"{marts_dir.rstrip('/')}/data_audit"))
     if failed:
-        stages.append(Stage("data_audit", "failed", "; ".join(failed)))
+        stages.append(Stage("data_audit", "failed", "; ".join(failed), len(failed)))
         if raise_on_failure:
             raise audits.AuditFailed("data tests failed: " + "; ".join(failed))
     else:
-        stages.append(Stage("data_audit", "succeeded", "27 tests passed"))
+        stages.append(Stage("data_audit", "succeeded", "27 tests passed", 0))
     return stages
+
+
+def scheduled_runs(spark: SparkSession, landing: DataFrame, store: TableStore, marts_dir: str, log_dir: str) -> DataFrame:
+    """Runs the scheduled refresh for every landed run in ascending order, whatever became of the one
+    before, and returns the log: batch_id, stage, outcome and failures of each stage.
+
+    The log of a run is written when the run ends, so a stopped job keeps what it had done."""
+    landed = landing.select("batch_id").distinct().orderBy("batch_id").collect()
+    names = {"ingest": "ingest", "build_marts": "marts", "data_audit": "audit"}
+    for batch_id in (row.batch_id for row in landed):
+        stages = full_refresh(spark, landing, store, marts_dir, raise_on_failure=False, batch_id=batch_id)
+        rows = [(batch_id, names[s.stage], s.status, s.failures) for s in stages]
+        spark.createDataFrame(rows, STAGE_LOG).coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/run={batch_id}")
+    if not landed:
+        return spark.createDataFrame([], STAGE_LOG)
+    return spark.read.schema(STAGE_LOG).parquet(log_dir).select("batch_id", "stage", "outcome", "failures")
