@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import AUDIT_STATUSES, LENGTH_LIMITS, WINNERS
@@ -85,19 +85,25 @@ def _counts_to_rows(agg: DataFrame, labels: Sequence[tuple], label_names: Sequen
     return agg.select(F.stack(F.lit(len(labels)), *parts).alias(*names))
 
 
-def not_null_audit(tables: LeagueTables) -> DataFrame:
-    """Null count of each of the thirteen required columns; zero counts still appear."""
+def _row_rules(tables: LeagueTables, rules: Sequence[tuple[str, str, str, Column]]) -> DataFrame:
+    """Rows that break each rule (test name, table, columns, condition of a broken row). Each table is
+    read once for all of its rules."""
     frames = tables.as_dict()
     out = []
-    for table in dict.fromkeys(t for t, _ in NOT_NULL_COLUMNS):
-        columns = [c for t, c in NOT_NULL_COLUMNS if t == table]
-        agg = frames[table].agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)]
-        )
-        out.append(_counts_to_rows(agg, [(table, c) for c in columns], ["table_name", "column_name"]))
-    return _rows(out).select(
-        "table_name", "column_name", F.col("failures").cast("long").alias("failures")
-    )
+    for table in dict.fromkeys(rule[1] for rule in rules):
+        own = [rule for rule in rules if rule[1] == table]
+        agg = frames[table].agg(*[F.count_if(rule[3]).alias(f"c{i}") for i, rule in enumerate(own)])
+        out.append(_counts_to_rows(agg, [rule[:3] for rule in own], ["test_name", "table_name", "column_name"]))
+    return _rows(out).withColumn("failures", F.col("failures").cast("long"))
+
+
+def _null_rules() -> list[tuple[str, str, str, Column]]:
+    return [("not_null", table, column, F.col(column).isNull()) for table, column in NOT_NULL_COLUMNS]
+
+
+def not_null_audit(tables: LeagueTables) -> DataFrame:
+    """Null count of each of the thirteen required columns; zero counts still appear."""
+    return _row_rules(tables, _null_rules()).drop("test_name")
 
 
 def _duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,31 +135,24 @@ def unique_audit(tables: LeagueTables) -> DataFrame:
     return _rows(out)
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Number of child rows whose non-null key matches no parent row."""
-    per_value = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_fk")).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    parents = parent.select(F.col(parent_column).alias("_pk"))
-    missing = per_value.join(parents, F.col("_fk") == F.col("_pk"), "left_anti")
-    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failures"))
-
-
 def relationship_audit(tables: LeagueTables) -> DataFrame:
-    """Child rows pointing to no parent, for the six foreign keys."""
+    """Child rows pointing to no parent, for the six foreign keys.
+
+    Each child table is read once. Its rows are counted per key value before the values are looked up,
+    so a key that many rows share is looked up once."""
     frames = tables.as_dict()
     out = []
-    for child, column, parent, parent_column in RELATIONSHIPS:
-        out.append(
-            _orphans(frames[child], column, frames[parent], parent_column).select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.lit(parent_column).alias("parent_column"),
-                "failures",
-            )
-        )
-    return _rows(out)
+    for child in dict.fromkeys(r[0] for r in RELATIONSHIPS):
+        links = [r[1:] for r in RELATIONSHIPS if r[0] == child]
+        keys = [F.struct(F.lit(c).alias("link"), F.lit(p).alias("parent"), F.col(c).alias("value")) for c, p, _ in links]
+        values = frames[child].select(F.inline(F.array(*keys))).where(F.col("value").isNotNull())
+        counted = values.groupBy("link", "parent", "value").agg(F.count(F.lit(1)).alias("rows"))
+        parents = _rows([frames[p].select(F.lit(p).alias("parent"), F.col(k).alias("value")) for p, k in dict.fromkeys(r[1:] for r in links)])
+        missing = counted.join(parents, ["parent", "value"], "left_anti")
+        sums = [F.coalesce(F.sum(F.when(F.col("link") == c, F.col("rows"))), F.lit(0)).alias(f"c{i}") for i, (c, _, _) in enumerate(links)]
+        labels = ["child_table", "child_column", "parent_table", "parent_column"]
+        out.append(_counts_to_rows(missing.agg(*sums), [(child, *link) for link in links], labels))
+    return _rows(out).withColumn("failures", F.col("failures").cast("long"))
 
 
 def accepted_values_audit(
@@ -244,9 +243,8 @@ def data_audit(tables: LeagueTables, statuses: Sequence[str] = AUDIT_STATUSES) -
     not_null, relationships and the same-team test count offending rows; unique and
     accepted_values count distinct offending values.
     """
-    not_null = not_null_audit(tables).select(
-        F.lit("not_null").alias("test_name"), "table_name", "column_name", "failures"
-    )
+    same_team = ("no_same_team_in_match", "matches", "home_team_id,away_team_id", F.col("home_team_id") == F.col("away_team_id"))
+    row_rules = _row_rules(tables, [*_null_rules(), same_team])
     unique_parts = []
     frames = tables.as_dict()
     for table, column in (
@@ -282,13 +280,7 @@ def data_audit(tables: LeagueTables, statuses: Sequence[str] = AUDIT_STATUSES) -
         "column_name",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"),
     )
-    same_team = same_team_audit(tables).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("no_same_team_in_match").alias("test_name"),
-        F.lit("matches").alias("table_name"),
-        F.lit("home_team_id,away_team_id").alias("column_name"),
-        "failures",
-    )
-    parts = [not_null, *unique_parts, relationships, accepted_rows, same_team]
+    parts = [row_rules, *unique_parts, relationships, accepted_rows]
     out = _rows(parts)
     return out.select(
         "test_name",

@@ -74,3 +74,9 @@ def test_only_the_needed_responses_are_parsed(spark, folder, name, endpoint):
     plan = plan_of(getattr(queries, name)(spark, folder))
     bodies = [line for line in plan.splitlines() if "FileScan" in line and ",body#" in line]
     assert len(bodies) == 1 and f"EqualTo(endpoint,{endpoint})" in bodies[0]
+
+
+def test_the_audit_reads_matches_four_times(spark, folder):
+    """For the row rules, the foreign keys, the accepted values and the repeated ids."""
+    plan = queries.data_audit(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "utc_date" in line for line in plan.splitlines()) == 4
