@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +89,29 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
         checkpoint_dir(spark)
     if spark_conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark):
         path = f"{checkpoint_dir(spark)}/leaguelake-tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        with _shuffles_removed(spark):
+            df.write.parquet(path)
         return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end inside the block remove their shuffle files at once. A written table is
+    read from its own files, so its shuffles would only fill the executors' disks until the driver
+    happens to collect garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def spark_conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
