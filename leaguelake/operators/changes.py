@@ -1,14 +1,14 @@
-"""What a load changed: the records of two versions of the stored tables, compared column by column.
+"""What loads changed: the records before and after each run, compared column by column.
 
-Rows are first compared by a hash, so that only keys and hashes of whole tables are shuffled. Full rows
-are read again for the keys whose rows differ.
+Rows are first compared by a hash, so that only keys and hashes are shuffled. Full rows are read again for
+the keys whose rows differ.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -24,9 +24,12 @@ def _changed_keys(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
     return sides.where("low = high").select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
 
 
-def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+def table_changes(before: DataFrame, after: DataFrame, keys: list[str], runs: list[str] | None = None) -> DataFrame:
     """record_key, change ('inserted' or 'updated') and changed_columns of every key with a new row.
-    Nulls are equal to each other; of several rows stored before, all are compared."""
+    Nulls are equal to each other; of several rows stored before, all are compared. With `runs`, columns
+    that tell runs apart, each run is compared by itself."""
+    runs = runs or []
+    names_key, keys = keys, [*runs, *keys]
     changed = materialize(_changed_keys(before, after, keys), reliable=True)
     same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     rows = lambda version, name: version.join(changed, same_key, "left_semi").select(*keys, F.struct(*version.columns).alias(name)).distinct()
@@ -36,19 +39,28 @@ def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
     found = pairs.groupBy(*keys).agg(F.count("old").alias("stored"), *differs)
     names = F.filter(F.array(F.lit(None).cast("string"), *(F.when(F.col(f"differs_{c}"), c) for c in others)), lambda name: name.isNotNull())
     return found.select(
-        F.concat_ws(",", *keys).alias("record_key"),
+        *runs,
+        F.concat_ws(",", *names_key).alias("record_key"),
         F.when(F.col("stored") > 0, "updated").otherwise("inserted").alias("change"),
         F.when(F.col("stored") > 0, names).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
 
 
-def load_changes(before: LeagueTables, after: LeagueTables, batch_id: int) -> DataFrame:
-    """The changes that one run made to the five tables."""
-    old = before.as_dict()
-    parts = [
-        table_changes(old[name], rows, KEYS.get(name, ["id"])).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(name).alias("table_name"), "record_key", "change", "changed_columns"
-        )
-        for name, rows in after.as_dict().items()
-    ]
+def _met(stored: DataFrame, loaded: DataFrame, keys: list[str]) -> DataFrame:
+    """For each loaded record, the rows of its key that its run met: what the last run before it loaded,
+    else the stored rows."""
+    last = F.lag(F.struct(*stored.columns)).over(Window.partitionBy(*keys).orderBy("batch_id"))
+    earlier = loaded.select("batch_id", last.alias("met")).where(F.col("met").isNotNull()).select("batch_id", "met.*")
+    first = loaded.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
+    return earlier.unionByName(stored.join(first, keys).select("batch_id", *stored.columns))
+
+
+def load_changes(stored: LeagueTables, loaded: LeagueTables) -> DataFrame:
+    """The changes that each run made to the five tables: `loaded` has one record for each run and key,
+    `stored` the tables that the first run met. Only keys that were loaded are compared."""
+    parts = []
+    for name, rows in loaded.as_dict().items():
+        keys, before = KEYS.get(name, ["id"]), stored.as_dict()[name]
+        found = table_changes(_met(before, rows, keys), rows, keys, runs=["batch_id"])
+        parts.append(found.select("batch_id", F.lit(name).alias("table_name"), "record_key", "change", "changed_columns"))
     return reduce(DataFrame.unionByName, parts)

@@ -8,6 +8,7 @@ from helpers import as_bag, rows_of
 from landing_fixture import Landing, match
 from leaguelake.operators import marts
 from leaguelake.plans import ingest
+from leaguelake.schemas import TABLE_ORDER
 from leaguelake.sources.store import TableStore, initialize_tables
 from leaguelake.sources.tables import read_folder
 from leaguelake.streaming import landing as landing_stream
@@ -21,7 +22,7 @@ def test_stream_standings_equal_batch_standings(spark, data_root, scratch):
     # Split the matches into several files so the stream sees several micro-batches.
     tables.matches.withColumn("part", F.col("id") % 4).write.partitionBy("part").mode("overwrite").parquet(source)
     got = standings_stream.stream_standings(
-        spark, f"{source}/*", tables, str(scratch / "stream-sink"), str(scratch / "stream-ck")
+        spark, f"{source}/*", tables, str(scratch / "stream-sink"), str(scratch / "stream-ck"), files_per_trigger=1
     )
     want = marts.team_standings(tables)
     assert as_bag(rows_of(got)) == as_bag(rows_of(want))
@@ -45,7 +46,7 @@ def test_landing_stream_equals_backfill_with_late_rows(spark, scratch):
     initialize_tables(spark, initial).collect()
 
     store = TableStore(spark, str(scratch / "ls-store"), initial)
-    stream = landing_stream.read_landing_stream(spark, f"{files}/chunk=*")
+    stream = landing_stream.read_landing_stream(spark, f"{files}/chunk=*", files_per_trigger=1)
     streamed = landing_stream.landing_stream_ingest(spark, stream, store, str(scratch / "ls-buffer"), str(scratch / "ls-ck"))
 
     batch_store = TableStore(spark, str(scratch / "bf-store2"), initial)
@@ -67,6 +68,27 @@ def test_a_run_that_lands_late_is_judged_by_the_tables_it_now_meets(spark, scrat
     initial = {n: str(scratch / "late-run-initial" / n) for n in names}
     initialize_tables(spark, initial).collect()
     store = TableStore(spark, str(scratch / "late-run-store"), initial)
-    stream = landing_stream.read_landing_stream(spark, f"{scratch}/late-run/chunk=*")
+    stream = landing_stream.read_landing_stream(spark, f"{scratch}/late-run/chunk=*", files_per_trigger=1)
     streamed = landing_stream.landing_stream_ingest(spark, stream, store, str(scratch / "late-run-buffer"), str(scratch / "late-run-ck"))
     assert sorted(r.id for r in streamed.collect()) == [1, 2, 3]
+
+
+def test_waiting_match_files_are_ranked_once(spark, data_root, tmp_path):
+    tables = read_folder(spark, str(data_root / "sf0.001"))
+    tables.matches.repartition(5).write.parquet(f"{tmp_path}/matches")
+    standings_stream.stream_standings(spark, f"{tmp_path}/matches", tables, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    assert len([p for p in (tmp_path / "checkpoint" / "commits").iterdir() if p.name.isdigit()]) == 1
+
+
+def test_waiting_files_of_a_run_are_applied_once(spark, tmp_path):
+    """Rows of both runs are spread over all files, so each file adds to a run that was complete before."""
+    landing = Landing()
+    for run in (1, 2):
+        landing.competition("A", 1, 10, [1, 2], [match(run, 10, 1, 2)], batch_id=run)
+    for number in range(3):
+        spark.createDataFrame(landing.rows[number::3], landing.frame(spark).schema).coalesce(1).write.parquet(f"{tmp_path}/landing/chunk={number}")
+    store = TableStore(spark, f"{tmp_path}/store", {n: f"{tmp_path}/initial/{n}" for n in TABLE_ORDER})
+    stream = landing_stream.read_landing_stream(spark, f"{tmp_path}/landing/chunk=*")
+    found = landing_stream.landing_stream_ingest(spark, stream, store, f"{tmp_path}/buffer", f"{tmp_path}/checkpoint")
+    assert sorted(r.id for r in found.collect()) == [1, 2]
+    assert [c.batch_id for c in store.commits()] == [1, 2]
