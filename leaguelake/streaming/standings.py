@@ -19,13 +19,13 @@ from ..schemas import MATCHES
 from ..sources.tables import LeagueTables
 
 
-def read_match_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Match rows as a stream of Parquet files, with the declared schema."""
-    return (
-        spark.readStream.schema(MATCHES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def read_match_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Match rows as a stream of Parquet files, with the declared schema. A trigger reads all files that
+    have arrived, or at most `files_per_trigger`: the whole table is then ranked more often."""
+    stream = spark.readStream.schema(MATCHES)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(path)
 
 
 def start_stream_standings(
@@ -58,7 +58,7 @@ def stream_standings(
     static: LeagueTables,
     sink_path: str,
     checkpoint_path: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume every available match file, then return the table the stream emitted last."""
     query = start_stream_standings(
