@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import audits, marts
 from ..operators.staging import publish_staging_views
+from ..session import materialize
 from ..sources.store import TableStore
 from ..sources.tables import LeagueTables
 from . import ingest
@@ -69,9 +71,13 @@ def full_refresh(
                 raise ingest.IngestFailed(batch_id, result.failed)
             return stages
         stages.append(Stage("ingest", "succeeded", f"run {batch_id} as version {result.version}", 0))
-    tables = store.read()
+    return stages + publish(spark, store.read(), marts_dir, raise_on_failure)
+
+
+def publish(spark: SparkSession, tables: LeagueTables, marts_dir: str, raise_on_failure: bool = True) -> list[Stage]:
+    """Rebuild staging and marts from the stored tables, then audit these."""
     build_marts(spark, tables, marts_dir)
-    stages.append(Stage("build_marts", "succeeded", marts_dir, 0))
+    stages = [Stage("build_marts", "succeeded", marts_dir, 0)]
     audit = audits.data_audit(tables)
     audit.write.mode("overwrite").parquet(f"{marts_dir.rstrip('/')}/data_audit")
     failed = audits.failed_tests(spark.read.parquet(f"{marts_dir.rstrip('/')}/data_audit"))
@@ -88,13 +94,24 @@ def scheduled_runs(spark: SparkSession, landing: DataFrame, store: TableStore, m
     """Runs the scheduled refresh for every landed run in ascending order, whatever became of the one
     before, and returns the log: batch_id, stage, outcome and failures of each stage.
 
-    The log of a run is written when the run ends, so a stopped job keeps what it had done."""
-    landed = landing.select("batch_id").distinct().orderBy("batch_id").collect()
-    names = {"ingest": "ingest", "build_marts": "marts", "data_audit": "audit"}
-    for batch_id in (row.batch_id for row in landed):
-        stages = full_refresh(spark, landing, store, marts_dir, raise_on_failure=False, batch_id=batch_id)
-        rows = [(batch_id, names[s.stage], s.status, s.failures) for s in stages]
-        spark.createDataFrame(rows, STAGE_LOG).coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/run={batch_id}")
-    if not landed:
+    All waiting runs are ingested together. Marts and audits then follow for each run that loaded every
+    competition, from the tables as that run left them. Its log is written when it ends, so a stopped
+    job keeps what it had done."""
+    ingest.backfill_landed_batches(spark, landing, store)
+    versions = {c.batch_id: c.version for c in store.commits()}
+    if not versions:
         return spark.createDataFrame([], STAGE_LOG)
+    ingested = ingest.load_reports(spark, store).groupBy("batch_id").agg(F.count_if("failed").alias("failures"))
+    log = lambda rows, name: rows.coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/run={name}")
+    skipped = F.array(*(F.struct(F.lit(stage).alias("stage"), F.lit("skipped").alias("outcome"), F.lit(None).cast("long").alias("failures")) for stage in ("marts", "audit")))
+    first = F.array(F.struct(F.lit("ingest").alias("stage"), F.lit("failed").alias("outcome"), F.col("failures")))
+    log(ingested.where("failures > 0").select("batch_id", F.inline(F.concat(first, skipped))), "failed")
+    names = {"build_marts": "marts", "data_audit": "audit"}
+    for batch_id in sorted(r.batch_id for r in ingested.where("failures = 0").select("batch_id").collect()):
+        tables = store.read(versions[batch_id])
+        if versions[batch_id] != store.current_version():
+            tables = LeagueTables(**{name: materialize(rows, reliable=True) for name, rows in tables.as_dict().items()})
+        stages = publish(spark, tables, marts_dir, raise_on_failure=False)
+        rows = [(batch_id, "ingest", "succeeded", 0), *((batch_id, names[s.stage], s.status, s.failures) for s in stages)]
+        log(spark.createDataFrame(rows, STAGE_LOG), batch_id)
     return spark.read.schema(STAGE_LOG).parquet(log_dir).select("batch_id", "stage", "outcome", "failures")
