@@ -1,8 +1,8 @@
 """The league table as it stood at the end of every match day.
 
 Results are summed per team and day first. Each day of a season then gets the running totals of all
-rostered teams, and one distributed sort ranks all days of all seasons, so neither a long season nor a
-large one meets in a single task.
+rostered teams, and each day is ranked by itself, so a task meets the teams of a season on one day at a
+time. The many rows of all days are dealt out twice: by team for the totals and by day for the positions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.tables import LeagueTables
 from .marts import fct_matches, season_participants, standings_order, team_match_results
-from .ranking import position_within
 
 #: Counters of the table and the columns of team_match_results that they add up.
 COUNTERS = {
@@ -35,11 +34,12 @@ def standings_history(tables: LeagueTables, results: DataFrame | None = None) ->
     roster = season_participants(tables).select("competition_id", *_TEAM, "team_name")
 
     every_day = roster.select(*_TEAM).distinct().join(days, "season_id")
-    so_far = Window.partitionBy(*_TEAM).orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
-    totals = every_day.join(daily, [*_TEAM, "match_date"], "left").select(
-        *_TEAM, "match_date", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in ("played", *COUNTERS))
-    )
-    ranked = position_within(
-        roster.join(totals, _TEAM), ["competition_id", "season_id", "match_date"], standings_order(), "position"
-    )
+    # A day's own row sums up all results up to that day, those of the day included.
+    counters = ("played", *COUNTERS)
+    rows = every_day.select("*", *(F.lit(0).cast("long").alias(name) for name in counters), F.lit(True).alias("is_day"))
+    rows = rows.unionByName(daily.withColumn("is_day", F.lit(False)))
+    so_far = Window.partitionBy(*_TEAM).orderBy("match_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = rows.select(*_TEAM, "match_date", "is_day", *(F.sum(name).over(so_far).alias(name) for name in counters)).where("is_day")
+    day = Window.partitionBy("competition_id", "season_id", "match_date").orderBy(*standings_order())
+    ranked = roster.join(totals, _TEAM).withColumn("position", F.row_number().over(day))
     return ranked.select("competition_id", "season_id", "match_date", "position", "team_id", "team_name", "played", *COUNTERS)
