@@ -1,9 +1,10 @@
 """Strength ratings: results weighed by the strength of the opponents met.
 
 Within a season, (2 + matches) * rating = 1 + (wins - losses) / 2 + the sum of the opponents' ratings,
-once for each match. These equations are symmetric and positive definite, so conjugate gradients solve
-them. All seasons advance together, each with step lengths of its own. A step is a join of the pairings
-with the teams and a few sums, so a season of any size is spread over all tasks.
+once for each match. A season of ordinary size is solved at once in a task. The equations of larger ones
+are spread over all tasks: they are symmetric and positive definite, so conjugate gradients solve them.
+These seasons advance together, each with step lengths of its own, and a step is a join of the pairings
+with the teams and a few sums.
 
 No eigenvalue of the equations is below 2. Half the length of what they leave over is therefore a bound
 on the error of every rating, and says when to stop.
@@ -11,6 +12,8 @@ on the error of every rating, and says when to stop.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from ..session import materialize
 
 #: Largest error of a rating at which the solver stops.
 TOLERANCE = 1e-7
+#: Most teams of a season that one task solves.
+DIRECT_TEAMS = 500
 _TEAM = ["season_id", "team_id"]
 
 
@@ -57,11 +62,28 @@ def _largest_error(teams: DataFrame) -> float:
     return (squares.agg(F.max("square")).first()[0] or 0.0) ** 0.5 / 2
 
 
-def strength_ratings(results: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def _solve(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The ratings of one season."""
+    teams, team = np.unique(pairs["team_id"], return_inverse=True)
+    matches = np.bincount(team, pairs["met"])
+    equations = np.diag(2 + matches)
+    np.subtract.at(equations, (team, np.searchsorted(teams, pairs["opponent_id"])), pairs["met"])
+    rating = np.linalg.solve(equations, 1 + np.bincount(team, pairs["ahead"]) / 2)
+    return pd.DataFrame({"season_id": pairs["season_id"].iloc[0], "team_id": teams, "matches": matches.astype(np.int64), "rating": rating})
+
+
+def strength_ratings(results: DataFrame, tolerance: float = TOLERANCE, direct_teams: int = DIRECT_TEAMS) -> DataFrame:
     """season_id, team_id, matches and rating of every team with a known result in `results`
     (team_match_results rows, which hold each match once for either side). The ratings of a season
     average 0.5."""
     pairs = materialize(pairings(results), reliable=True)
+    large = pairs.select(*_TEAM).distinct().groupBy("season_id").count().where(F.col("count") > direct_teams).select("season_id")
+    large = materialize(large, reliable=True)
+    small = pairs.join(large, "season_id", "left_anti").groupBy("season_id")
+    solved = small.applyInPandas(_solve, "season_id bigint, team_id bigint, matches bigint, rating double")
+    if large.isEmpty():
+        return solved
+    pairs = materialize(pairs.join(large, "season_id", "left_semi"), reliable=True)
     half_ahead = F.sum("ahead") / 2
     # Every team starts at 0.5, which leaves half of its wins minus losses over.
     teams = materialize(
@@ -72,4 +94,4 @@ def strength_ratings(results: DataFrame, tolerance: float = TOLERANCE) -> DataFr
     )
     while _largest_error(teams) > tolerance:
         teams = materialize(_next_step(teams, pairs), reliable=True)
-    return teams.select(*_TEAM, "matches", "rating")
+    return solved.unionByName(teams.select(*_TEAM, "matches", "rating"))

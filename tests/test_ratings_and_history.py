@@ -81,3 +81,24 @@ def test_the_last_day_of_the_history_is_the_final_table(spark):
     for r in days.orderBy("match_date").collect():
         assert r.played >= played.get((r.season_id, r.team_id), 0)
         played[r.season_id, r.team_id] = r.played
+
+
+def test_seasons_of_ordinary_size_are_solved_without_steps(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "_next_step", None)
+    rows = made_up_results()
+    assert rated(spark, rows).keys() == exact(rows).keys()
+
+
+def test_larger_seasons_are_solved_in_steps(spark):
+    rows = made_up_results()
+    wanted = exact(rows)
+    found = {(r.season_id, r.team_id): r.rating for r in ratings.strength_ratings(spark.createDataFrame(rows, COLUMNS), direct_teams=11).collect()}
+    assert found.keys() == wanted.keys()
+    for key, (_, rating) in wanted.items():
+        assert found[key] == pytest.approx(rating, abs=1e-6)
+
+
+def test_the_history_is_not_joined_by_day(spark):
+    """There are as many rows as days and teams; a join by day would shuffle them all once more."""
+    plan = history.standings_history(league(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "match_date" in line]
