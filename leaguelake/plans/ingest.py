@@ -1,7 +1,7 @@
 """The daily load and the backfill: landed responses of a run become merged stored tables.
 
 Runs (batches) are processed as a set of DataFrames over all their competitions at once:
-classify and parse every response (one pass, no shuffle), drop refetched responses, normalize,
+classify and parse every response (one pass), drop refetched responses, normalize,
 resolve refreshes, check the write-time contract, decide per competition whether it loads,
 merge the loaded competitions into the five tables and switch them in together. Failed
 competitions change nothing; the run ends with an error naming them after the good ones are
@@ -218,18 +218,24 @@ def load_reports(spark: SparkSession, store: TableStore) -> DataFrame:
     return reports.join(latest, ["batch_id", "version"], "left_semi").drop("version")
 
 
+def parsed_landing(landing: DataFrame) -> DataFrame:
+    """The parsed records of `landing` without those of refetched responses, computed once."""
+    return materialize(responses.counted_responses(responses.parse_responses(landing), landing))
+
+
 def apply_runs(
     spark: SparkSession,
     landing: DataFrame,
     store: TableStore,
     base_version: int | None = None,
+    counted: DataFrame | None = None,
 ) -> tuple[int, DataFrame]:
     """Apply the runs in `landing` in ascending order, in one go: analyse them, write the quarantine, the load
     report and the merged tables, and commit a version for each run. Returns the last version and the
     decisions.
 
     A caller that names `base_version` applies the runs anew on that version, whatever came of an
-    earlier attempt."""
+    earlier attempt. One that has parsed the runs already passes their records as `counted`."""
     runs = [(r.batch_id, r["count"]) for r in landing.groupBy("batch_id").count().orderBy("batch_id").collect()]
     anew = base_version is not None
     commits = store.commits()
@@ -241,8 +247,8 @@ def apply_runs(
     # let a competition pass that failed before.
     attempts = [] if anew else [c.base_version for c in commits if c.batch_id == runs[0][0]]
     judged_on = store.read(attempts[0] if attempts else base_version or 0)
-    parsed = responses.parse_responses(landing)
-    counted = materialize(responses.counted_responses(parsed, landing))
+    if counted is None:
+        counted = parsed_landing(landing)
     frames = analyse_runs(landing, judged_on, counted, keep=True, several=len(runs) > 1)
 
     quarantine = frames.rejects.select(
@@ -292,17 +298,21 @@ def daily_ingest(
     return result.tables.matches
 
 
-def backfill_landed_batches(spark: SparkSession, landing: DataFrame, store: TableStore) -> DataFrame:
+def backfill_landed_batches(
+    spark: SparkSession, landing: DataFrame, store: TableStore, counted: DataFrame | None = None
+) -> DataFrame:
     """Apply every landed run in ascending order, each on the tables the previous one left.
 
     Runs already committed in the store are skipped, so a stopped backfill resumes at the
     first run not yet applied and a finished one changes nothing when run again. The waiting runs
     are applied together, so the stored tables are rewritten once, however many runs there are.
+    `counted` holds the records of `landing` if they are parsed already (`parsed_landing`).
     """
     applied = [c.batch_id for c in store.commits()]
-    waiting = landing.where(F.col("batch_id") > max(applied)) if applied else landing
+    still_waiting = F.col("batch_id") > max(applied) if applied else F.lit(True)
+    waiting = landing.where(still_waiting)
     if not waiting.isEmpty():
-        apply_runs(spark, waiting, store)
+        apply_runs(spark, waiting, store, counted=None if counted is None else counted.where(still_waiting))
     return store.read().matches
 
 
@@ -320,12 +330,13 @@ def log_changes(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.read.schema(CHANGES).parquet(path).select("batch_id", "table_name", "record_key", "change", "changed_columns")
 
 
-def source_drift(spark: SparkSession, landing: DataFrame, store: TableStore) -> DataFrame:
+def source_drift(spark: SparkSession, landing: DataFrame, store: TableStore, counted: DataFrame | None = None) -> DataFrame:
     """Where the stored matches disagree with the latest run of each competition that `landing` holds.
-    Matches count as no longer listed only where that run loaded, by the load reports of the store."""
+    Matches count as no longer listed only where that run loaded, by the load reports of the store.
+    `counted` holds the records of `landing` if they are parsed already (`parsed_landing`)."""
     latest = drift.latest_runs(landing)
     runs = landing.join(latest, drift.RUN, "left_semi")
-    counted = materialize(responses.counted_responses(responses.parse_responses(runs), runs))
+    counted = parsed_landing(runs) if counted is None else counted.join(latest, drift.RUN, "left_semi")
     stored = store.read()
     frames = analyse_runs(runs, stored, counted)
     invalid = frames.invalid.select(*drift.RUN, "match_id")

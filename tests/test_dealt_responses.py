@@ -1,7 +1,9 @@
-"""Responses are parsed by all tasks alike. All payloads are made up for the test."""
+"""Responses are parsed by all tasks alike, and only once. All payloads are made up for the test."""
 
 from landing_fixture import Landing, match
 from leaguelake.operators.responses import parse_responses
+from leaguelake.plans import ingest
+from leaguelake.sources.store import TableStore
 from pyspark.sql import functions as F
 
 
@@ -21,3 +23,19 @@ def test_one_file_is_parsed_by_many_tasks(spark, scratch):
         spark.conf.set(key, before)
     assert len(rows) == 8
     assert sum(r["count"] for r in rows) == 40 * (3 + 2 + 1)
+
+
+def test_drift_from_records_that_are_parsed_already(spark, scratch):
+    landing = Landing(batch_id=1)
+    landing.competition("A", 1, 10, [1, 2], [match(1, 10, 1, 2), match(2, 10, 2, 1)])
+    landing.competition("A", 1, 10, [1, 2], [match(1, 10, 1, 2), match(3, 10, 1, 1)], batch_id=2)
+    landing.competition("B", 2, 20, [3, 4], [match(4, 20, 3, 4)])
+    frame = landing.frame(spark)
+    store = lambda name: TableStore(spark, str(scratch / name), {t: str(scratch / name / "empty" / t) for t in ("competitions", "seasons", "teams", "season_teams", "matches")})
+    once, twice = store("drift_once"), store("drift_twice")
+    counted = ingest.parsed_landing(frame)
+    ingest.backfill_landed_batches(spark, frame, once, counted)
+    ingest.backfill_landed_batches(spark, frame, twice)
+    found = sorted(ingest.source_drift(spark, frame, once, counted).collect())
+    assert [(r.batch_id, r.match_id, r.drift) for r in found] == [(2, 3, "missing")]
+    assert found == sorted(ingest.source_drift(spark, frame, twice).collect())
