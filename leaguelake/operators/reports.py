@@ -232,8 +232,8 @@ def team_form(results: DataFrame, last: int = 5) -> DataFrame:
     """Each team's last `last` finished results per season as a string of W/D/L, oldest first,
     with the points they earned.
 
-    `row_number() <= last` is planned as a partial top-k before the shuffle (a group limit
-    in each map task), so a team with very many matches still sends only `last` rows.
+    Results are dealt out by team first. They may arrive dealt out by season, and one task would
+    then sort all results of the largest season.
     """
     team = ["competition_id", "competition_code", "season_id", "season", "team_id", "team_name"]
     # Newest first; a match in which a team plays itself gives it a HOME and an AWAY row, so
@@ -241,15 +241,10 @@ def team_form(results: DataFrame, last: int = 5) -> DataFrame:
     newest_first = Window.partitionBy("season_id", "team_id", "team_name").orderBy(
         F.col("match_date").desc(), F.col("match_id").desc(), F.col("venue").asc()
     )
-    recent = results.select(
-        *team,
-        "match_date",
-        "match_id",
-        "venue",
-        "points",
-        F.substring("result", 1, 1).alias("letter"),
-        F.row_number().over(newest_first).alias("recency"),
-    ).where(F.col("recency") <= last)
+    games = results.select(
+        *team, "match_date", "match_id", "venue", "points", F.substring("result", 1, 1).alias("letter")
+    ).repartition("season_id", "team_id")
+    recent = games.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= last)
     grouped = recent.groupBy(*team).agg(
         F.sort_array(F.collect_list(F.struct((-F.col("recency")).alias("order"), "letter"))).alias("games"),
         F.sum("points").cast("long").alias("form_points"),
