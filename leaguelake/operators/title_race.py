@@ -1,8 +1,8 @@
 """Title chances: every unfinished season is played out thousands of times.
 
-Open matches are dealt to all tasks. Each task adds up the points that its matches bring a team in every
-play-out, so a season of any size is spread out, and a task holds the totals of one team at a time. The
-random numbers of a match follow from its key: both teams meet the same outcome, and a repeated task
+A season of ordinary size is played out by one task, so that no play-out leaves it. Of seasons with more
+contenders, the open matches are dealt to all tasks: each adds up the points that its matches bring a team in
+every play-out, and holds the totals of one team at a time. The random numbers of a match follow from its key: both teams meet the same outcome, and a repeated task
 gives the same points.
 """
 
@@ -21,6 +21,8 @@ from ..session import materialize
 
 #: A chance of one half is off by more than 0.03 in one of ten million cases.
 PLAYOUTS = 8192
+#: Contenders of a season that one task plays out; their points fill 16 MB.
+SEASON_TEAMS = 500
 #: Play-outs that one row holds.
 BLOCK = 1024
 SETTLED = (FINISHED, "CANCELLED", "AWARDED")
@@ -72,17 +74,31 @@ def _groups(batches: Iterable[pd.DataFrame], *keys: str) -> Iterator[tuple[tuple
     return groupby(rows, key=lambda row: tuple(getattr(row, key) for key in keys))
 
 
+def _points(rows: Iterable) -> np.ndarray:
+    """Points of a team in every play-out: those it has, and those its matches bring."""
+    total = np.zeros(PLAYOUTS, np.int32)
+    for row in rows:
+        total += row.points
+        if row.win_to > row.win_from or row.draw_to > row.draw_from:
+            drawn = np.random.Generator(np.random.Philox(key=row.match & (2**64 - 1))).random(PLAYOUTS)
+            total += POINTS_WIN * ((row.win_from <= drawn) & (drawn < row.win_to)).astype(np.int32)
+            total += POINTS_DRAW * ((row.draw_from <= drawn) & (drawn < row.draw_to)).astype(np.int32)
+    return total
+
+
+def _play_seasons(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """title_chance of every team, from all rows of its season; level teams share a title."""
+    for (season,), rows in _groups(batches, "season_id"):
+        played = {team: _points(own) for team, own in groupby(rows, key=lambda row: row.team_id)}
+        points = np.stack(list(played.values()))
+        first = points == points.max(axis=0)
+        yield pd.DataFrame({"season_id": season, "team_id": list(played), "title_chance": (first / first.sum(axis=0)).sum(axis=1) / PLAYOUTS})
+
+
 def _play(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Points of each team in every play-out: those it has, and those its matches bring."""
+    """Points of each team in every play-out, in blocks."""
     for (season, team), rows in _groups(batches, *_TEAM):
-        total = np.zeros(PLAYOUTS, np.int32)
-        for row in rows:
-            total += row.points
-            if row.win_to > row.win_from or row.draw_to > row.draw_from:
-                drawn = np.random.Generator(np.random.Philox(key=row.match & (2**64 - 1))).random(PLAYOUTS)
-                total += POINTS_WIN * ((row.win_from <= drawn) & (drawn < row.win_to)).astype(np.int32)
-                total += POINTS_DRAW * ((row.draw_from <= drawn) & (drawn < row.draw_to)).astype(np.int32)
-        parts = total.reshape(-1, BLOCK)
+        parts = _points(rows).reshape(-1, BLOCK)
         yield pd.DataFrame({"season_id": season, "team_id": team, "block": range(len(parts)), "points": [p.tobytes() for p in parts]})
 
 
@@ -125,6 +141,16 @@ def _play_out(contenders: DataFrame, chances: DataFrame) -> DataFrame:
         none.alias("win_from"), none.alias("win_to"), "points",
     )
     rows = earned.unionByName(sides.join(contenders.select(*_TEAM), _TEAM, "left_semi"))
+    large = materialize(contenders.groupBy("season_id").count().where(F.col("count") > SEASON_TEAMS).select("season_id"), reliable=True)
+    whole = rows.join(large, "season_id", "left_anti").repartition("season_id").sortWithinPartitions(*_TEAM, "match")
+    chances = whole.mapInPandas(_play_seasons, "season_id bigint, team_id bigint, title_chance double")
+    if large.isEmpty():
+        return chances
+    return chances.unionByName(_play_out_large(rows.join(large, "season_id", "left_semi")))
+
+
+def _play_out_large(rows: DataFrame) -> DataFrame:
+    """title_chance of every contender in seasons that no task could hold."""
     points = "season_id bigint, team_id bigint, block int, points binary"
     parts = rows.orderBy(*_TEAM, "match").mapInPandas(_play, points)
     by_team = ["season_id", "block", "team_id"]

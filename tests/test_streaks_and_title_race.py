@@ -88,3 +88,13 @@ def test_title_chances_match_an_enumeration(spark):
         assert sum(found[season, t].title_chance for t in expected) == pytest.approx(1)
     assert (found[10, 5].open_matches, found[10, 5].title_chance) == (0, 0)
     assert title_chances(spark.createDataFrame([], MATCHES)).count() == 0
+
+
+def test_large_seasons_are_played_out_like_others(spark, monkeypatch):
+    rows = [played(i, i, i % 5, (i + 1) % 5, "HOME_TEAM", season=i % 2) for i in range(10)]
+    rows += [played(100 + i, 50 + i, i % 5, (i + 2) % 5, None, status="TIMED", season=i % 2) for i in range(10)]
+    chances = lambda: {(r.season_id, r.team_id): r.title_chance for r in title_chances(spark.createDataFrame(rows, MATCHES)).collect()}
+    by_season = chances()
+    monkeypatch.setattr("leaguelake.operators.title_race.SEASON_TEAMS", 0)
+    assert by_season == pytest.approx(chances())
+    assert len(by_season) == 10
