@@ -232,8 +232,9 @@ def team_form(results: DataFrame, last: int = 5) -> DataFrame:
     """Each team's last `last` finished results per season as a string of W/D/L, oldest first,
     with the points they earned.
 
-    Results are dealt out by team first. They may arrive dealt out by season, and one task would
-    then sort all results of the largest season.
+    Results are dealt out by match first. They may arrive dealt out by season, and one task would
+    then sort all results of the largest season. `row_number() <= last` is planned as a group limit in
+    each task before the next shuffle, so a task sends only `last` rows of a team.
     """
     team = ["competition_id", "competition_code", "season_id", "season", "team_id", "team_name"]
     # Newest first; a match in which a team plays itself gives it a HOME and an AWAY row, so
@@ -243,7 +244,7 @@ def team_form(results: DataFrame, last: int = 5) -> DataFrame:
     )
     games = results.select(
         *team, "match_date", "match_id", "venue", "points", F.substring("result", 1, 1).alias("letter")
-    ).repartition("season_id", "team_id")
+    ).repartition("season_id", "team_id", "match_id")
     recent = games.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= last)
     grouped = recent.groupBy(*team).agg(
         F.sort_array(F.collect_list(F.struct((-F.col("recency")).alias("order"), "letter"))).alias("games"),
