@@ -25,10 +25,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .chunks import REMEMBERED, Remembered, distinct, spell_out, text_slices
+from .chunks import REMEMBERED, Remembered, distinct, slices, spell_out, text_slices
 
 #: Symbols from which a heap replaces the linear scan for the smallest rank.
 LONG_WORD = 128
+#: Bytes of text, or of ids, that are handled together. A task that encodes and then decodes has two
+#: Python workers, so each of them must stay small.
+SLICE_BYTES = 2_000_000
 #: How byte-level tokenizers split a text before merging.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ID_BITS = 20
@@ -170,7 +173,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all = codec(tokenizer_json).encode_all
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES):
             found, ends = encode_all(batch.column(text))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, ids])
@@ -186,8 +189,10 @@ def decode_ids(rows: DataFrame, tokenizer_json: str, ids: str = "token_ids", tex
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_text = codec(tokenizer_json).decode
         for batch in batches:
-            lists = (value.values for value in batch.column(ids))
-            texts = [None if v is None else decode_text(v.to_numpy(zero_copy_only=False).tolist()) for v in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
+            id_bytes = pc.multiply(pc.list_value_length(batch.column(ids)), 4)
+            for part in slices(batch, id_bytes, SLICE_BYTES):
+                lists = (value.values for value in part.column(ids))
+                texts = [None if v is None else decode_text(v.to_numpy(zero_copy_only=False).tolist()) for v in lists]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
 
     return rows.mapInArrow(decode, T.StructType([*rows.schema, T.StructField(text, T.StringType())]))

@@ -23,19 +23,24 @@ def free_prefix(columns: list[str]) -> str:
     return "_" * (1 + max(map(len, columns), default=0))
 
 
+def slices(batch: pa.RecordBatch, sizes: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of up to `size` bytes, when each row takes `sizes` bytes (null: none)."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype="int64")
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+        pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of up to `size` bytes of text, nulls in `text` made empty."""
     for batch in batches:
         at = batch.schema.get_field_index(text)
         batch = batch.set_column(at, text, pc.fill_null(batch.column(at), ""))
-        sizes = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False), dtype="int64")
-        start = 0
-        while start < len(sizes):
-            before = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, before + size, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-            pa.default_memory_pool().release_unused()
+        yield from slices(batch, pc.binary_length(batch.column(at)), size)
 
 
 def split_at_blanks(texts: pa.Array) -> pa.ListArray:
