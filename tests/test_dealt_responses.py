@@ -1,5 +1,7 @@
 """Responses are parsed by all tasks alike, and only once. All payloads are made up for the test."""
 
+import re
+
 from landing_fixture import Landing, match
 from leaguelake.operators.responses import parse_responses
 from leaguelake.plans import ingest
@@ -25,6 +27,13 @@ def test_one_file_is_parsed_by_many_tasks(spark, scratch):
     assert sum(r["count"] for r in rows) == 40 * (3 + 2 + 1)
 
 
+def test_bodies_are_parsed_once(spark):
+    landing = Landing()
+    landing.competition("A", 1, 10, [1, 2], [match(1, 10, 1, 2)])
+    plan = parse_responses(landing.frame(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1
+
+
 def test_drift_from_records_that_are_parsed_already(spark, scratch):
     landing = Landing(batch_id=1)
     landing.competition("A", 1, 10, [1, 2], [match(1, 10, 1, 2), match(2, 10, 2, 1)])
