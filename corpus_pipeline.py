@@ -2,7 +2,8 @@
 
 `run` applies the stages to the table `documents` of a folder. Each stage gets all documents that
 the one before it kept, and its result is written before the next begins, so a failed run repeats
-one stage at most and no lineage spans two of them.
+one stage at most and no lineage spans two of them. Its working tables, some as large as the
+documents, are removed then.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.llm import byte_pairs, decontamination, line_dedup, near_dedup, quality
 from leaguelake.llm.jobs import new_folder, table, tokenizer_file
-from leaguelake.session import materialize
+from leaguelake.session import materialize, working_tables_removed
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,6 +63,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies all stages to `<folder>/documents.parquet`; returns the encoded documents."""
     docs, path = table(spark, folder, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{path}/{name}")
+        with working_tables_removed(spark):
+            stage(spark, docs, folder).write.parquet(f"{path}/{name}")
         docs = spark.read.parquet(f"{path}/{name}")
     return docs

@@ -65,7 +65,7 @@ def test_encoded_texts_equal_the_tokenizers_library(spark, table, library):
         assert list(found[i].token_ids) == expected and found[i].text == library.decode(expected, skip_special_tokens=False)
 
 
-def test_whole_run(spark, table, folder, library):
+def test_whole_run(spark, table, folder, library, scratch):
     notice = "all rights reserved by the makers of this page"
     texts = {i: made_up_text(i) for i in range(10, 60)}
     texts |= {i: f"{texts[i]}\n{notice}" for i in range(20, 35)}
@@ -79,7 +79,10 @@ def test_whole_run(spark, table, folder, library):
         75: None,
     }
     table(texts).write.parquet(f"{folder}/documents.parquet")
+    working_tables = lambda: set(Path(f"{scratch}/checkpoints/leaguelake-tables").glob("*"))
+    before = working_tables()
     found = {row.doc_id: row for row in corpus_pipeline.run(spark, folder).collect()}
+    assert working_tables() == before
     assert sorted(found) == sorted(clean)
     expected = {i: text.replace(f"\n{notice}", "") if i > 20 else text for i, text in clean.items()}
     assert {i: row.text for i, row in found.items()} == expected
